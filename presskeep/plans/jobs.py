@@ -414,3 +414,72 @@ def asset_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category, complete articles with their files on disk."""
     a = Archive(spark, tables_dir)
     return assets.asset_coverage(a.stored_metadata, a.stored_content, a.asset_ledger, a.asset_files)
+
+
+# --- streams ---------------------------------------------------------------
+
+def listing_stream_new_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unstored articles with first listing time and listing count, from listing pages as a stream."""
+    from presskeep.streaming import jobs as streaming_jobs
+    return streaming_jobs.listing_stream_new_items_job(spark, tables_dir)
+
+
+def ledger_stream_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly download outcome counts, from the ledger as a stream."""
+    from presskeep.streaming import jobs as streaming_jobs
+    return streaming_jobs.ledger_stream_status_job(spark, tables_dir)
+
+
+def html_stream_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extraction of each fetched page, from fetched pages as a stream."""
+    from presskeep.streaming import jobs as streaming_jobs
+    return streaming_jobs.html_stream_extract_job(spark, tables_dir)
+
+
+def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store after continuous discovery and ingest of listing pages as a stream."""
+    from presskeep.streaming import jobs as streaming_jobs
+    return streaming_jobs.incremental_ingest_stream_job(spark, tables_dir)
+
+
+# --- analytics -------------------------------------------------------------
+
+def approx_daily_listed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct listed articles per category and day."""
+    from presskeep.operators import sketches
+    return sketches.approx_daily_listed_articles(Archive(spark, tables_dir).listing_pages)
+
+
+def approx_store_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of publication-to-store delay per category."""
+    from presskeep.operators import sketches
+    a = Archive(spark, tables_dir)
+    return sketches.approx_store_lag_quantiles(a.stored_metadata, a.stored_content)
+
+
+def frequent_listed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most listed articles with their counts."""
+    from presskeep.operators import sketches
+    return sketches.frequent_listed_articles(Archive(spark, tables_dir).listing_pages)
+
+
+def near_duplicate_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of stored articles with nearly the same headline."""
+    from presskeep.operators import similarity
+    return similarity.near_duplicate_headlines(Archive(spark, tables_dir).stored_content)
+
+
+def shared_asset_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored articles grouped by shared image or video URLs."""
+    from presskeep.operators import graph
+    from presskeep.session import checkpoint_root
+    checkpoint_root(spark)
+    a = Archive(spark, tables_dir)
+    return graph.shared_asset_clusters(a.stored_metadata, a.stored_content)
+
+
+def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted categories of held-out articles."""
+    from presskeep.operators import classify
+    a = Archive(spark, tables_dir)
+    return classify.category_classifier(a.stored_metadata, a.stored_content)
