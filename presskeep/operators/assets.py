@@ -160,7 +160,7 @@ def asset_path_collisions(asset_ledger: DataFrame) -> DataFrame:
 
 def _latest_attempts(asset_ledger: DataFrame) -> DataFrame:
     rows = asset_ledger.filter(F.col("dst_path").isNotNull())
-    latest = F.max_by(F.struct("status", "n_bytes", "attempted_at", "url", "kind", "error"),
+    latest = F.max_by(F.struct("status", "n_bytes", "attempted_at", "url", "kind", "error", "category", "article_no"),
                       F.struct("attempted_at", "attempt_id"))
     return (rows.groupBy("dst_path")
             .agg(latest.alias("l"), F.count(F.lit(1)).alias("n_attempts"),
@@ -227,3 +227,14 @@ def asset_coverage(stored_metadata: DataFrame, stored_content: DataFrame, asset_
     return joined.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("n_articles"),
         *[F.count(F.when(F.col(f"_{k}") == 1, 1)).alias(f"n_{k}") for k in ("html", "image", "video")])
+
+
+def refetch_plan(asset_ledger: DataFrame, asset_files: DataFrame) -> DataFrame:
+    """Destinations to download again: latest attempt failed, or done but the file is gone or empty."""
+    latest = _latest_attempts(asset_ledger).filter(F.col("l.url").isNotNull())
+    present = present_files(asset_files).withColumn("_present", F.lit(True))
+    rows = latest.join(present, "dst_path", "left")
+    again = (F.col("l.status") == "failed") | ((F.col("l.status") == "done") & F.col("_present").isNull())
+    return rows.filter(again & ~F.col("dst_path").endswith("/")).select(
+        F.col("l.kind").alias("kind"), F.col("l.category").alias("category"),
+        F.col("l.article_no").alias("article_no"), F.col("l.url").alias("url"), "dst_path")

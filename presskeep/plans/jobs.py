@@ -483,3 +483,33 @@ def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from presskeep.operators import classify
     a = Archive(spark, tables_dir)
     return classify.category_classifier(a.stored_metadata, a.stored_content)
+
+
+# --- fetching ----------------------------------------------------------------
+
+# Pause between two requests to one host when the archive fetches on its own.
+FETCH_PAUSE_SECONDS = 5.0
+
+
+def download(plan: DataFrame, dest_root: str, ledger_path: str, run_id: str,
+             pause_seconds: float = FETCH_PAUSE_SECONDS, transport=None) -> DataFrame:
+    """Fetch the plan's rows to ``dest_root`` and append their attempts to the ledger; return them."""
+    from presskeep.operators import fetch
+    attempts = fetch.fetch_assets(fetch.fetch_rows_of(plan), dest_root, run_id, pause_seconds, transport)
+    return fetch.record_attempts(attempts, ledger_path)
+
+
+def asset_fetch(spark: SparkSession, tables_dir: str, pause_seconds: float = 0.1, transport=None) -> DataFrame:
+    """Retry the downloads the ledger says failed or whose files are gone; return the new attempts.
+
+    Files go under a fresh folder in the shared checkpoint folder, attempts
+    to a ledger folder beside it.  The default pause here is short because
+    the job is also run offline as a check; a production crawl keeps
+    ``FETCH_PAUSE_SECONDS``.
+    """
+    from datetime import datetime, timezone
+    a = Archive(spark, tables_dir)
+    plan = assets.refetch_plan(a.asset_ledger, a.asset_files)
+    work = new_work_dir(spark, "fetch")
+    run_id = "fetch_" + datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
+    return download(plan, f"{work}/files", f"{work}/ledger", run_id, pause_seconds, transport)
