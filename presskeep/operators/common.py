@@ -35,3 +35,17 @@ def known_articles(stored_metadata: DataFrame, stored_content: DataFrame) -> Dat
     meta = stored_metadata.select("article_no").distinct()
     content = stored_content.select("article_no")
     return meta.join(content, "article_no", "left_semi")
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder under the shared work folder; read it back.
+
+    For an intermediate that several branches of one plan read: it is
+    computed once instead of once per branch, later scans prune its columns
+    and push filters into it, and its lineage is cut, so a lost executor
+    costs a re-read of files rather than a recomputation from raw input.
+    """
+    from presskeep.session import new_work_dir
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

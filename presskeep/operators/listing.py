@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from presskeep.functions.jsonld import parse_json_object
 from presskeep.functions.text import fill_template, page_number_text
-from presskeep.operators.common import broadcast_if_small, known_articles, latest_by
+from presskeep.operators.common import broadcast_if_small, known_articles, latest_by, stage
 
 PAGE_SCHEMA = "array<struct<article_count: variant, max_page: variant, item: variant>>"
 
@@ -28,6 +28,14 @@ RECORD_FIELDS = (
 PAGE_STATUSES = ("ok", "empty", "malformed", "bad_json", "http_error")
 
 
+def _item_struct(elem):
+    """A listing item (VARIANT) as a struct of its known fields and ``extra_json``."""
+    fields = [F.try_variant_get(elem, f"$.{name}", "string").alias(name) for name in RECORD_FIELDS]
+    members = F.try_variant_get(elem, "$", "map<string,variant>")
+    extra = F.map_filter(members, lambda k, v: ~k.isin(*RECORD_FIELDS))
+    return F.struct(*fields, F.when(F.size(extra) > 0, F.to_json(extra)).alias("extra_json"))
+
+
 def _json_integer(v):
     kind = F.schema_of_variant(v)
     return F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
@@ -39,14 +47,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     status, first that applies: http_error (not 200), bad_json (no JSON
     object), empty (article_count 0 or no item member), malformed (page 1
     without max_page), ok.  ``usable`` pages are 200, a JSON object,
-    article_count not 0 and an item array; ``items`` is that array.
+    article_count not 0 and an item array; ``items`` is that array, each
+    item a struct of the record fields and ``extra_json``.
     """
     env = parse_json_object(F.col("body"), PAGE_SCHEMA)
     parsed = pages.withColumn("_env", env)
     e = F.col("_env")
     is_obj = e.isNotNull()
     article_count = _json_integer(e["article_count"])
-    items = F.try_variant_get(e["item"], "$", "array<variant>")
+    raw_items = F.try_variant_get(e["item"], "$", "array<variant>")
+    items = F.transform(raw_items, _item_struct)
     ok_http = F.col("http_status") == 200
     empty = F.coalesce(article_count == 0, F.lit(False)) | e["item"].isNull()
     status = (F.when(~ok_http, F.lit("http_error"))
@@ -54,7 +64,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
               .when(empty, F.lit("empty"))
               .when((F.col("page") == 1) & e["max_page"].isNull(), F.lit("malformed"))
               .otherwise(F.lit("ok")))
-    usable = ok_http & is_obj & ~F.coalesce(article_count == 0, F.lit(False)) & items.isNotNull()
+    usable = ok_http & is_obj & ~F.coalesce(article_count == 0, F.lit(False)) & raw_items.isNotNull()
     return (parsed
             .withColumn("status", status)
             .withColumn("article_count", article_count)
@@ -78,26 +88,30 @@ def latest_page_copies(listing_pages: DataFrame) -> DataFrame:
                      ["page_key", "category", "fetched_at", "http_status", "body"])
 
 
-def _item_columns(elem):
-    cols = [F.try_variant_get(elem, f"$.{name}", "string").alias(name) for name in RECORD_FIELDS]
-    fields = F.try_variant_get(elem, "$", "map<string,variant>")
-    extra = F.map_filter(fields, lambda k, v: ~k.isin(*RECORD_FIELDS))
-    extra_json = F.when(F.size(extra) > 0, F.to_json(extra))
-    return cols + [extra_json.alias("extra_json")]
-
-
 def explode_items(parsed_pages: DataFrame) -> DataFrame:
     """One row per item of each usable page, with its 0-based position ``pos``."""
     usable = parsed_pages.filter("usable")
     exploded = usable.select("*", F.posexplode("items").alias("pos", "_elem"))
     return exploded.select(
         "run_id", "category", "page", F.col("pos").cast("int").alias("pos"), "page_key", "fetched_at",
-        *_item_columns(F.col("_elem")))
+        *[F.col("_elem")[c].alias(c) for c in (*RECORD_FIELDS, "extra_json")])
+
+
+def parsed_listing(listing_pages: DataFrame) -> DataFrame:
+    """The latest copy of every listing page, parsed once and staged as Parquet.
+
+    Discovery reads the parsed pages in several branches (pruning against
+    the store, stop pages, numbering, run summaries); staging them means the
+    raw JSON bodies are de-duplicated and parsed once per job, and a lost
+    executor re-reads the staged files instead of re-parsing.  The raw body
+    is not kept.
+    """
+    return stage(parse_pages(latest_page_copies(listing_pages)).drop("body"), "listing_parsed")
 
 
 def usable_items(listing_pages: DataFrame) -> DataFrame:
     """Items of the latest copy of every usable page, repeats kept."""
-    return explode_items(parse_pages(latest_page_copies(listing_pages)))
+    return explode_items(parsed_listing(listing_pages))
 
 
 def listing_flatten(listing_pages: DataFrame) -> DataFrame:
@@ -199,7 +213,7 @@ def accepted_run_items(listing_pages: DataFrame, categories: DataFrame) -> DataF
     Returns the items (latest copy per page, usable pages only) plus the
     run's ``max_page`` from page 1.
     """
-    pages = parse_pages(latest_page_copies(listing_pages))
+    pages = parsed_listing(listing_pages)
     dim = broadcast_if_small(categories.select("category"))
     first = (pages.filter((F.col("page") == 1) & F.col("usable") & F.col("has_max_page"))
              .join(dim, "category", "left_semi")

@@ -30,9 +30,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry raw page text that the jobs parse row by row.
+RAW_TEXT_TABLES = ("listing_pages", "article_html")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one archive table; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if name in RAW_TEXT_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A Parquet file is split by row group, so a few large row groups of raw
+    pages would leave the parsing that follows to a few cores.  Such a scan
+    is redistributed round-robin over all cores; a scan of a large table
+    already has far more splits than cores and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class Archive:
