@@ -15,8 +15,8 @@ from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, St
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUM_FEATURES = 1 << 16
-MAX_ITER = 40
+NUM_FEATURES = 1 << 15
+MAX_ITER = 25
 
 
 def labelled_articles(stored_metadata: DataFrame, stored_content: DataFrame) -> DataFrame:

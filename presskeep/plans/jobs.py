@@ -213,7 +213,10 @@ def _store_from_tables(spark: SparkSession, a: Archive) -> ArchiveStore:
 
 def ingest_into_store(spark: SparkSession, a: Archive, st: ArchiveStore, work: str) -> DataFrame:
     """Classify snapshot records, write rejects, upsert the accepted batch; return the batch."""
+    # Classified once (pages parsed once), then split into rejects and the batch.
     classified = ingest.classified_snapshot(a.snapshot_items, a.article_html)
+    classified.write.mode("overwrite").parquet(f"{work}/classified")
+    classified = spark.read.parquet(f"{work}/classified")
     classified.filter(F.col("status") != "accepted").select("run_id", "article_no", "category", "status") \
         .write.mode("overwrite").parquet(f"{work}/rejects")
     ingest.store_batch(classified).write.mode("overwrite").parquet(f"{work}/batch")
