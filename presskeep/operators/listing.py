@@ -243,10 +243,13 @@ def discover_new_articles(listing_pages: DataFrame, categories: DataFrame,
 def listing_page_urls(listing_pages: DataFrame, categories: DataFrame) -> DataFrame:
     """Pages 2..max_page of every run of a configured category, with request URLs and fetch state."""
     dim = broadcast_if_small(categories.select("category", "category_id", "listing_url"))
-    page1 = parse_pages(
-        latest_by(listing_pages.filter((F.col("page") == 1) & (F.col("http_status") == 200)),
-                  ["run_id"], ["fetched_at", "page_key"], ["category", "page", "http_status", "body"]))
-    plan = (page1.filter(F.col("max_page").isNotNull() & (F.col("max_page") >= 2))
+    # The latest page-1 copy among those that state an integer max_page.
+    first_pages = parse_pages(
+        listing_pages.filter((F.col("page") == 1) & (F.col("http_status") == 200))
+        .select("page_key", "run_id", "category", "page", "fetched_at", "http_status", "body"))
+    page1 = latest_by(first_pages.filter(F.col("max_page").isNotNull()),
+                      ["run_id"], ["fetched_at", "page_key"], ["category", "max_page"])
+    plan = (page1.filter(F.col("max_page") >= 2)
             .join(dim, "category")
             .select("run_id", "category", "category_id", "listing_url",
                     F.explode(F.sequence(F.lit(2), F.col("max_page"))).alias("page")))

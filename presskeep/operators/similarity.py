@@ -1,6 +1,7 @@
 """Near-duplicate headlines by MinHash locality-sensitive hashing.
 
-Headlines become sets of lower-cased words.  Identical sets are grouped
+Headlines become sets of lower-cased words split on Unicode white space
+(full-width spaces included).  Identical sets are grouped
 first (their pairs have similarity 1), so LSH runs over distinct sets
 only.  Each distinct set gets ``BANDS x ROWS`` MinHash values computed by
 JVM expressions (seeded xxhash64 over the words); sets sharing a band
@@ -24,7 +25,7 @@ THRESHOLD = 0.8
 
 def headline_words(stored_content: DataFrame) -> DataFrame:
     """(article_no, words, set_key): distinct lower-cased words of headlines with three or more."""
-    words = F.array_distinct(F.filter(F.split(F.lower(F.col("headline")), r"\s+"), lambda w: F.length(w) > 0))
+    words = F.array_distinct(F.filter(F.split(F.lower(F.col("headline")), r"(?U)\s+"), lambda w: F.length(w) > 0))
     return (stored_content.filter(F.col("headline").isNotNull())
             .select("article_no", F.sort_array(words).alias("words"))
             .filter(F.size("words") >= MIN_WORDS)

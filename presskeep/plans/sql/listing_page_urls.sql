@@ -1,9 +1,8 @@
 -- listing_page_urls: reference statement of the job's result over the archive tables.
 WITH page1 AS (
     SELECT * FROM listing_pages WHERE page = 1 AND http_status = 200
-    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY fetched_at DESC, page_key DESC) = 1
 ),
-parsed_pages AS (
+all_parsed AS (
     SELECT *,
            CASE WHEN json_type(j, '$.article_count') IN ('UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.article_count')::BIGINT END AS ac,
            CASE WHEN json_type(j, '$.max_page') IN ('UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.max_page')::BIGINT END AS mp,
@@ -11,6 +10,10 @@ parsed_pages AS (
            json_type(j, '$.item') AS item_type
     FROM (SELECT *, CASE WHEN body IS NOT NULL AND json_valid(regexp_replace(body, '[\x00-\x1f]', ' ', 'g')) AND json_type((regexp_replace(body, '[\x00-\x1f]', ' ', 'g'))::JSON) = 'OBJECT' THEN (regexp_replace(body, '[\x00-\x1f]', ' ', 'g'))::JSON END AS j FROM page1)
 ),
+parsed_pages AS (
+    SELECT * FROM all_parsed WHERE mp IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY fetched_at DESC, page_key DESC) = 1
+),
 plan AS (
     SELECT p.run_id, p.category, c.category_id, c.listing_url, unnest(range(2, p.mp + 1))::INT AS page
     FROM parsed_pages p JOIN categories c ON p.category = c.category

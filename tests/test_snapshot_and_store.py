@@ -115,3 +115,16 @@ def test_upsert_rows_keeps_other_rows(spark):
     assert sorted(map(tuple, upsert_rows(cur, batch).collect()), key=repr) == sorted(
         [("a", 1), ("b", None), ("c", 3)], key=repr)
     assert os.path.sep == "/"
+
+
+def test_snapshot_write_replaces_only_the_runs_written(spark, tmp_path):
+    from presskeep.plans.discovery import read_snapshots, snapshot_partition_counts, write_snapshots
+    cols = "run_id string, category string, seq bigint, page int, article_no string"
+    path = str(tmp_path / "snapshots")
+    write_snapshots(spark.createDataFrame([("r1", "c", 0, 1, "a"), ("r1", "c", 1, 1, "b"), ("r2", "d", 0, 1, "x")],
+                                          cols), path)
+    write_snapshots(spark.createDataFrame([("r1", "c", 0, 1, "z")], cols), path)
+    write_snapshots(spark.createDataFrame([], cols), path)
+    counts = {(r.run_id, r.category): r.n_records for r in snapshot_partition_counts(read_snapshots(spark, path)).collect()}
+    assert counts == {("r1", "c"): 1, ("r2", "d"): 1}
+    assert read_snapshots(spark, path).filter("run_id = 'r1'").first().article_no == "z"
