@@ -128,3 +128,21 @@ def test_snapshot_write_replaces_only_the_runs_written(spark, tmp_path):
     counts = {(r.run_id, r.category): r.n_records for r in snapshot_partition_counts(read_snapshots(spark, path)).collect()}
     assert counts == {("r1", "c"): 1, ("r2", "d"): 1}
     assert read_snapshots(spark, path).filter("run_id = 'r1'").first().article_no == "z"
+
+
+def test_small_upserts_write_deltas_that_readers_merge(spark, tmp_path):
+    now = datetime(2024, 6, 1)
+    st = ArchiveStore(spark, str(tmp_path / "store"), n_files=2, max_deltas=2, compact_ratio=0.5)
+    st.commit(_meta(spark, [{"article_no": f"{i:03d}", "short_title": "base", "stored_at": now} for i in range(20)]),
+              _content(spark, [{"article_no": f"{i:03d}", "headline": "base", "stored_at": now} for i in range(20)]))
+    expected_meta = {f"{i:03d}": "base" for i in range(20)}
+    for n, ids in enumerate([["001", "050"], ["001", "002"], ["003"]], start=1):
+        st.upsert(_meta(spark, [{"article_no": a, "short_title": f"u{n}", "stored_at": now} for a in ids]),
+                  _content(spark, [{"article_no": a, "headline": f"u{n}", "stored_at": now} for a in ids]))
+        expected_meta.update({a: f"u{n}" for a in ids})
+        assert {r.article_no: r.short_title for r in st.metadata().collect()} == expected_meta
+        assert {r.article_no: r.headline for r in st.content().collect()} == expected_meta
+    kinds = [r.kind for r in st.history().orderBy("version").collect()]
+    assert kinds == ["full", "delta", "delta", "full"]
+    assert {r.article_no: r.short_title for r in st.metadata(version=2).collect()}["001"] == "u1"
+    assert st.metadata(version=1).filter("short_title != 'base'").count() == 0
