@@ -1,4 +1,4 @@
--- archive_file_audit: reference statement of the job's result over the archive tables.
+-- archive_file_audit: DuckDB statement of what the job returns, over the archive tables as views.
 WITH latest AS (
     SELECT *, count(*) OVER (PARTITION BY dst_path) AS n_attempts,
               count(*) FILTER (WHERE status = 'failed') OVER (PARTITION BY dst_path) AS n_failures

@@ -1,4 +1,4 @@
--- article_extract: reference statement of the job's result over the archive tables.
+-- article_extract: DuckDB statement of what the job returns, over the archive tables as views.
 WITH chosen AS (
     SELECT * FROM article_html WHERE http_status = 200 AND html IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY category, article_no ORDER BY fetched_at DESC, fetch_id DESC) = 1

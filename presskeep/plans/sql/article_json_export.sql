@@ -1,4 +1,4 @@
--- article_json_export: reference statement of the job's result over the archive tables.
+-- article_json_export: DuckDB statement of what the job returns, over the archive tables as views.
 SELECT m.article_no, json_object(
     'metadata', json_object('article_no', m.article_no, 'category_id', m.category_id, 'update_time', m.update_time,
         'geo_flg', m.geo_flg, 'img_update_time', m.img_update_time, 'img_view_flag', m.img_view_flag,

@@ -1,4 +1,4 @@
--- asset_coverage: reference statement of the job's result over the archive tables.
+-- asset_coverage: DuckDB statement of what the job returns, over the archive tables as views.
 WITH present AS (SELECT DISTINCT path FROM asset_files WHERE n_bytes > 0),
 arts AS (
     SELECT m.article_no, m.category_id FROM stored_metadata m

@@ -1,4 +1,4 @@
--- cutoff_loss_audit: reference statement of the job's result over the archive tables.
+-- cutoff_loss_audit: DuckDB statement of what the job returns, over the archive tables as views.
 WITH latest_pages AS (
     SELECT * FROM listing_pages
     QUALIFY row_number() OVER (PARTITION BY run_id, page ORDER BY fetched_at DESC, page_key DESC) = 1

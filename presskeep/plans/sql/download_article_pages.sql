@@ -1,4 +1,4 @@
--- download_article_pages: reference statement of the job's result over the archive tables.
+-- download_article_pages: DuckDB statement of what the job returns, over the archive tables as views.
 WITH present AS (SELECT DISTINCT path FROM asset_files WHERE n_bytes > 0)
 SELECT s.category, s.article_no, printf(c.article_url, s.category, s.article_no) AS url,
        'html/' || s.category || '/' || s.article_no || '.html' AS dst_path,

@@ -1,4 +1,4 @@
--- download_article_videos: reference statement of the job's result over the archive tables.
+-- download_article_videos: DuckDB statement of what the job returns, over the archive tables as views.
 WITH records AS (
     SELECT run_id, article_no, seq, last_seq, r.category, r.category_id, r.update_time, r.movie, r.short_title, r.extra_json
     FROM (SELECT run_id, article_no, min(seq) AS seq, max(seq) AS last_seq,

@@ -1,2 +1,2 @@
--- headline_search: reference statement of the job's result over the archive tables.
+-- headline_search: DuckDB statement of what the job returns, over the archive tables as views.
 SELECT article_no, headline FROM stored_content WHERE headline IS NOT NULL AND contains(lower(headline), 'council')

@@ -1,4 +1,4 @@
--- listing_health_report: reference statement of the job's result over the archive tables.
+-- listing_health_report: DuckDB statement of what the job returns, over the archive tables as views.
 WITH parsed_pages AS (
     SELECT *,
            CASE WHEN json_type(j, '$.article_count') IN ('UBIGINT', 'BIGINT') THEN json_extract_string(j, '$.article_count')::BIGINT END AS ac,

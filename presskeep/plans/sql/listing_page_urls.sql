@@ -1,4 +1,4 @@
--- listing_page_urls: reference statement of the job's result over the archive tables.
+-- listing_page_urls: DuckDB statement of what the job returns, over the archive tables as views.
 WITH page1 AS (
     SELECT * FROM listing_pages WHERE page = 1 AND http_status = 200
 ),

@@ -1,4 +1,4 @@
--- stale_store_rows: reference statement of the job's result over the archive tables.
+-- stale_store_rows: DuckDB statement of what the job returns, over the archive tables as views.
 WITH listed AS (
     SELECT article_no, run_id, CASE WHEN regexp_matches(update_time, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(update_time, ' 	
 ' || chr(11) || chr(12)) AS BIGINT) END AS u FROM snapshot_items

@@ -1,4 +1,4 @@
--- store_integrity_report: reference statement of the job's result over the archive tables.
+-- store_integrity_report: DuckDB statement of what the job returns, over the archive tables as views.
 SELECT (SELECT count(*) FROM stored_metadata) AS n_metadata,
        (SELECT count(*) FROM stored_content) AS n_content,
        (SELECT count(*) FROM stored_metadata m JOIN stored_content c USING (article_no)) AS n_complete,

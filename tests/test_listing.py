@@ -57,7 +57,7 @@ def test_page_statuses(spark):
 
 
 def sequential_cutoff(pages, stored):
-    """The crawl as the original loop does it: page by page, stopping after the first overlap."""
+    """The crawl as a sequential loop does it: page by page, stopping after the first overlap."""
     kept = []
     for page_no, ids in pages:
         new = [i for i in ids if i not in stored]
