@@ -33,6 +33,13 @@ LEDGER_SCHEMA = (
 )
 
 Transport = Callable[[str], bytes]
+# A page transport answers a URL with (HTTP status, body bytes), error pages included.
+PageTransport = Callable[[str], tuple[int, bytes]]
+
+PAGE_FETCH_SCHEMA = (
+    "run_id string, category string, page int, url string, fetched_at timestamp, http_status int, "
+    "body string, error string"
+)
 
 
 def http_transport(timeout_seconds: float = 30.0, proxy: str | None = None) -> Transport:
@@ -47,6 +54,27 @@ def http_transport(timeout_seconds: float = 30.0, proxy: str | None = None) -> T
     return get
 
 
+def http_page_transport(timeout_seconds: float = 30.0, proxy: str | None = None) -> PageTransport:
+    """GET a URL and return its status and body; an HTTP error page is returned, not raised."""
+    import urllib.error
+
+    def get(url: str) -> tuple[int, bytes]:
+        handlers = [urllib.request.ProxyHandler({"http": proxy, "https": proxy})] if proxy else []
+        opener = urllib.request.build_opener(*handlers)
+        try:
+            with opener.open(url, timeout=timeout_seconds) as resp:
+                return resp.status, resp.read()
+        except urllib.error.HTTPError as err:
+            return err.code, err.read()
+    return get
+
+
+def _wait_for_host(last_request: dict[str, float], host: str, pause_seconds: float) -> None:
+    wait = last_request.get(host, 0.0) + pause_seconds - time.monotonic()
+    if wait > 0:
+        time.sleep(wait)
+
+
 def _store_file(root: str, dst_path: str, data: bytes) -> None:
     target = os.path.join(root, dst_path)
     folder = os.path.dirname(target)
@@ -73,9 +101,7 @@ def fetch_partition(batches: Iterator[pd.DataFrame], root: str, run_id: str, pau
             if _has_bytes(root, row.dst_path):
                 status, n_bytes = "exists", os.path.getsize(os.path.join(root, row.dst_path))
             else:
-                wait = last_request.get(row.host, 0.0) + pause_seconds - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
+                _wait_for_host(last_request, row.host, pause_seconds)
                 try:
                     data = transport(row.url)
                     if not data:
@@ -121,3 +147,41 @@ def fetch_rows_of(plan: DataFrame) -> DataFrame:
     if "action" in plan.columns:
         plan = plan.filter(F.col("action") == "fetch")
     return plan.filter(F.col("url").isNotNull())
+
+
+def fetch_page_partition(batches: Iterator[pd.DataFrame], pause_seconds: float,
+                         transport: PageTransport) -> Iterator[pd.DataFrame]:
+    """GET the pages of one task in order, pausing between requests to a host."""
+    last_request: dict[str, float] = {}
+    columns = ["run_id", "category", "page", "url", "fetched_at", "http_status", "body", "error"]
+    for batch in batches:
+        out = []
+        for row in batch.itertuples(index=False):
+            _wait_for_host(last_request, row.host, pause_seconds)
+            status, body, error = None, None, None
+            try:
+                status, data = transport(row.url)
+                body = data.decode("utf-8", errors="replace") if data else None
+            except Exception as err:
+                error = f"{type(err).__name__}: {err}"[:500]
+            last_request[row.host] = time.monotonic()
+            out.append({"run_id": row.run_id, "category": row.category, "page": row.page, "url": row.url,
+                        "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None),
+                        "http_status": status, "body": body, "error": error})
+        yield pd.DataFrame(out, columns=columns)
+
+
+def fetch_pages(requests: DataFrame, pause_seconds: float = 5.0, transport: PageTransport | None = None,
+                n_tasks: int | None = None) -> DataFrame:
+    """One row per request (run_id, category, page, url) with fetched_at, http_status, body and error.
+
+    Requests are grouped by host into tasks, each pausing between its
+    requests.  The result is lazy: write it once so each page is fetched once.
+    """
+    get = transport or http_page_transport()
+    n = n_tasks or requests.sparkSession.sparkContext.defaultParallelism
+    rows = (requests.select("run_id", "category", "page", "url")
+            .withColumn("host", F.coalesce(url_host(F.col("url")), F.lit("")))
+            .repartition(n, "host")
+            .sortWithinPartitions("host", "run_id", "page"))
+    return rows.mapInPandas(lambda it: fetch_page_partition(it, pause_seconds, get), PAGE_FETCH_SCHEMA)

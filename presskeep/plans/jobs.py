@@ -502,6 +502,22 @@ def download(plan: DataFrame, dest_root: str, ledger_path: str, run_id: str,
     return fetch.record_attempts(attempts, ledger_path)
 
 
+def listing_crawl(spark: SparkSession, tables_dir: str, pause_seconds: float = 0.1, transport=None) -> DataFrame:
+    """Crawl every active category's listing in waves of three pages; return the pages fetched.
+
+    Articles stored in both store tables stop a run after the wave that
+    reaches them.  Pages go to a fresh folder in the shared checkpoint
+    folder.  As with ``asset_fetch`` the default pause here is short because
+    the job is also run offline as a check; a production crawl keeps
+    ``FETCH_PAUSE_SECONDS``.
+    """
+    from presskeep.plans import crawl
+    a = Archive(spark, tables_dir)
+    return crawl.crawl_listings(spark, a.categories, a.stored_metadata, a.stored_content,
+                                new_work_dir(spark, "listing_crawl"), wave=WAVE_SIZE,
+                                pause_seconds=pause_seconds, transport=transport)
+
+
 def asset_fetch(spark: SparkSession, tables_dir: str, pause_seconds: float = 0.1, transport=None) -> DataFrame:
     """Retry the downloads the ledger says failed or whose files are gone; return the new attempts.
 
