@@ -28,7 +28,7 @@ RECORD_FIELDS = (
 PAGE_STATUSES = ("ok", "empty", "malformed", "bad_json", "http_error")
 
 
-def _item_struct(elem):
+def record_struct(elem):
     """A listing item (VARIANT) as a struct of its known fields and ``extra_json``."""
     fields = [F.try_variant_get(elem, f"$.{name}", "string").alias(name) for name in RECORD_FIELDS]
     members = F.try_variant_get(elem, "$", "map<string,variant>")
@@ -56,7 +56,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     is_obj = e.isNotNull()
     article_count = _json_integer(e["article_count"])
     raw_items = F.try_variant_get(e["item"], "$", "array<variant>")
-    items = F.transform(raw_items, _item_struct)
+    items = F.transform(raw_items, record_struct)
     ok_http = F.col("http_status") == 200
     empty = F.coalesce(article_count == 0, F.lit(False)) | e["item"].isNull()
     status = (F.when(~ok_http, F.lit("http_error"))

@@ -1,5 +1,6 @@
-"""Readers for the archive tables."""
+"""Readers for the archive tables and for snapshot files."""
 
+from presskeep.sources.snapshots import read_snapshot_files, unreadable_snapshot_files
 from presskeep.sources.tables import ARCHIVE_TABLES, read_table
 
-__all__ = ["ARCHIVE_TABLES", "read_table"]
+__all__ = ["ARCHIVE_TABLES", "read_snapshot_files", "read_table", "unreadable_snapshot_files"]
