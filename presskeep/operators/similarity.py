@@ -1,15 +1,19 @@
 """Near-duplicate headlines by MinHash locality-sensitive hashing.
 
 Headlines become sets of lower-cased words split on Unicode white space
-(full-width spaces included).  Identical sets are grouped
-first (their pairs have similarity 1), so LSH runs over distinct sets
-only.  Each distinct set gets ``BANDS x ROWS`` MinHash values computed by
-JVM expressions (seeded xxhash64 over the words); sets sharing a band
-bucket become candidates and are kept only when their exact Jaccard
+(full-width spaces included).  Identical sets are grouped first (their
+pairs have similarity 1), so LSH runs over distinct sets only.  Each
+distinct set gets ``BANDS x ROWS`` MinHash words -- per seed, the word with
+the least seeded xxhash64, computed by JVM expressions -- and sets sharing a
+band's words become candidates, kept only when their exact Jaccard
 similarity reaches the threshold, so every reported pair is exact.
 
-With 20 bands of 4 rows a pair of similarity 0.9 becomes a candidate with
-probability 1 - (1 - 0.9^4)^20 > 0.999999, and one of 0.8 with > 0.9999.
+A band whose rows all picked the same word says only that the set holds
+that word; a common word ("the") would gather a large share of all sets in
+one bucket and make its pairs the bulk of the work.  Such bands are
+skipped.  With 20 bands of 5 rows a pair of similarity 0.9 still becomes a
+candidate with probability above 1 - (1 - 0.9^5)^19 > 0.99999, and one of
+0.8 with more than 0.999.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BANDS = 20
-ROWS = 4
+ROWS = 5
 MIN_WORDS = 3
 THRESHOLD = 0.8
 
@@ -32,8 +36,10 @@ def headline_words(stored_content: DataFrame) -> DataFrame:
             .withColumn("set_key", F.concat_ws("\u0001", "words")))
 
 
-def _minhash(words, seed: int):
-    return F.array_min(F.transform(words, lambda w: F.xxhash64(F.lit(seed), w)))
+def _min_word(words, seed: int):
+    """The word with the least hash under ``seed`` (ties by the word)."""
+    keyed = F.transform(words, lambda w: F.struct(F.xxhash64(F.lit(seed), w).alias("h"), w.alias("w")))
+    return F.array_min(keyed)["w"]
 
 
 def _jaccard(a, b):
@@ -46,11 +52,13 @@ def near_duplicate_headlines(stored_content: DataFrame) -> DataFrame:
     """Unordered pairs of stored articles whose headline word sets have Jaccard >= 0.8."""
     arts = headline_words(stored_content)
     sets = arts.select("set_key", "words").dropDuplicates(["set_key"])
-    bands = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[_minhash(F.col("words"), b * ROWS + r) for r in range(ROWS)]).alias("bucket"))
-        for b in range(BANDS)])
-    keyed = sets.select("set_key", F.explode(bands).alias("k")).select("set_key", "k.band", "k.bucket")
+    def band(b: int):
+        picked = F.array(*[_min_word(F.col("words"), b * ROWS + r) for r in range(ROWS)])
+        return F.struct(F.lit(b).alias("band"), F.xxhash64(picked).alias("bucket"),
+                        (F.size(F.array_distinct(picked)) > 1).alias("informative"))
+    bands = F.array(*[band(b) for b in range(BANDS)])
+    keyed = (sets.select("set_key", F.explode(bands).alias("k"))
+             .filter(F.col("k.informative")).select("set_key", "k.band", "k.bucket"))
     left = keyed.withColumnRenamed("set_key", "set_a")
     right = keyed.withColumnRenamed("set_key", "set_b")
     candidates = (left.join(right, ["band", "bucket"]).filter(F.col("set_a") < F.col("set_b"))
