@@ -3,12 +3,13 @@
 Headlines become sets of lower-cased words split on Unicode white space
 (full-width spaces included).  Identical sets are grouped first (their
 pairs have similarity 1), so LSH runs over distinct sets only.  Each
-distinct set gets ``BANDS x ROWS`` MinHash words -- per seed, the word with
-the least seeded xxhash64, computed by JVM expressions -- and sets sharing a
-band's words become candidates, kept only when their exact Jaccard
+distinct set gets ``BANDS x ROWS`` MinHash values -- per seed, the least
+seeded xxhash64 of its words, computed as plain columns over one row per
+word and reduced by a hash aggregate -- and sets sharing a band's values
+become candidates, kept only when their exact Jaccard
 similarity reaches the threshold, so every reported pair is exact.
 
-A band whose rows all picked the same word says only that the set holds
+A band whose rows all came from the same word says only that the set holds
 that word; a common word ("the") would gather a large share of all sets in
 one bucket and make its pairs the bulk of the work.  Such bands are
 skipped.  With 20 bands of 5 rows a pair of similarity 0.9 still becomes a
@@ -25,6 +26,8 @@ BANDS = 20
 ROWS = 5
 MIN_WORDS = 3
 THRESHOLD = 0.8
+# Low bits of a MinHash value that hold the word's position in its set.
+POSITION_BITS = 16
 
 
 def headline_words(stored_content: DataFrame) -> DataFrame:
@@ -36,33 +39,57 @@ def headline_words(stored_content: DataFrame) -> DataFrame:
             .withColumn("set_key", F.concat_ws("\u0001", "words")))
 
 
-def _min_word(words, seed: int):
-    """The word with the least hash under ``seed`` (ties by the word)."""
-    keyed = F.transform(words, lambda w: F.struct(F.xxhash64(F.lit(seed), w).alias("h"), w.alias("w")))
-    return F.array_min(keyed)["w"]
-
-
 def _jaccard(a, b):
     inter = F.size(F.array_intersect(a, b))
     union = F.size(F.array_union(a, b))
     return inter / union
 
 
-def near_duplicate_headlines(stored_content: DataFrame) -> DataFrame:
-    """Unordered pairs of stored articles whose headline word sets have Jaccard >= 0.8."""
-    arts = headline_words(stored_content)
-    sets = arts.select("set_key", "words").dropDuplicates(["set_key"])
+def band_keys(sets: DataFrame) -> DataFrame:
+    """(set_key, band, bucket) for every informative band of every distinct word set.
+
+    Relational MinHash: one row per (set, word) with every seeded hash as a
+    plain column, then per-set minimums in a hash aggregate.  The word's
+    position sits in the low bits, so a minimum also tells which word gave
+    it; the hash proper is the remaining high bits.
+    """
+    seeds = range(BANDS * ROWS)
+    high = F.lit(-(1 << POSITION_BITS))
+    low = F.lit((1 << POSITION_BITS) - 1)
+    words = sets.select("set_key", F.posexplode("words").alias("pos", "word"))
+    hashed = words.select("set_key", *[
+        F.xxhash64(F.lit(s), F.col("word")).bitwiseAND(high).bitwiseOR(F.col("pos").cast("long")).alias(f"v{s}")
+        for s in seeds])
+    mins = hashed.groupBy("set_key").agg(*[F.min(f"v{s}").alias(f"m{s}") for s in seeds])
+
     def band(b: int):
-        picked = F.array(*[_min_word(F.col("words"), b * ROWS + r) for r in range(ROWS)])
-        return F.struct(F.lit(b).alias("band"), F.xxhash64(picked).alias("bucket"),
-                        (F.size(F.array_distinct(picked)) > 1).alias("informative"))
+        rows = [F.col(f"m{b * ROWS + r}") for r in range(ROWS)]
+        positions = [r.bitwiseAND(low) for r in rows]
+        one_word = F.lit(True)
+        for p in positions[1:]:
+            one_word = one_word & (p == positions[0])
+        return F.struct(F.lit(b).alias("band"),
+                        F.xxhash64(*[F.shiftright(r, POSITION_BITS) for r in rows]).alias("bucket"),
+                        (~one_word).alias("informative"))
     bands = F.array(*[band(b) for b in range(BANDS)])
-    keyed = (sets.select("set_key", F.explode(bands).alias("k"))
-             .filter(F.col("k.informative")).select("set_key", "k.band", "k.bucket"))
+    return (mins.select("set_key", F.explode(bands).alias("k"))
+            .filter(F.col("k.informative")).select("set_key", "k.band", "k.bucket"))
+
+
+def candidate_pairs(sets: DataFrame) -> DataFrame:
+    """(set_a, set_b), set_a < set_b: distinct word sets sharing a band bucket."""
+    keyed = band_keys(sets)
     left = keyed.withColumnRenamed("set_key", "set_a")
     right = keyed.withColumnRenamed("set_key", "set_b")
-    candidates = (left.join(right, ["band", "bucket"]).filter(F.col("set_a") < F.col("set_b"))
-                  .select("set_a", "set_b").distinct())
+    return (left.join(right, ["band", "bucket"]).filter(F.col("set_a") < F.col("set_b"))
+            .select("set_a", "set_b").distinct())
+
+
+def near_duplicate_headlines(stored_content: DataFrame) -> DataFrame:
+    """Unordered pairs of stored articles whose headline word sets have Jaccard >= 0.8."""
+    arts = headline_words(stored_content)
+    sets = arts.select("set_key", "words").dropDuplicates(["set_key"])
+    candidates = candidate_pairs(sets)
     words_a = sets.select(F.col("set_key").alias("set_a"), F.col("words").alias("wa"))
     words_b = sets.select(F.col("set_key").alias("set_b"), F.col("words").alias("wb"))
     similar_sets = (candidates.join(words_a, "set_a").join(words_b, "set_b")

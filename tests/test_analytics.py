@@ -153,6 +153,15 @@ def test_shared_asset_clusters_against_union_find(spark, tables):
     assert got == want
 
 
+def test_a_shared_common_word_alone_makes_no_candidates(spark):
+    # Made-up headlines: each is "the" plus two words of its own.
+    rows = [(f"{i:05d}", f"the alpha{i} beta{i}") for i in range(3000)]
+    content = spark.createDataFrame(rows, "article_no string, headline string")
+    sets = similarity.headline_words(content).select("set_key", "words")
+    assert similarity.candidate_pairs(sets).count() == 0
+    assert similarity.near_duplicate_headlines(content).count() == 0
+
+
 def test_full_width_spaces_separate_words(spark):
     rows = [("001", "Storm\u3000hits the coast"), ("002", "storm hits the coast")]
     content = spark.createDataFrame(rows, "article_no string, headline string")
