@@ -40,28 +40,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(df) if name in RAW_TEXT_TABLES else df
 
 
+# A scan with fewer splits than this (a few GB at most) is cheap to
+# redistribute; a larger one already runs on enough tasks.
+SPREAD_MAX_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a scan that yields very few splits over all cores.
 
-    A Parquet file is split by row group, so a few large row groups of raw
-    pages would leave the parsing that follows to a few cores.  Such a scan
-    is redistributed round-robin over all cores; a scan of a large table
-    already has far more splits than cores and is returned unchanged.
+    A Parquet file is split by row group, so a table held in a few large
+    row groups would leave the parsing that follows to a few cores.  Such a
+    scan is redistributed round-robin over all cores.  A scan of a large
+    table already has many splits and is returned unchanged: redistributing
+    it would cost a shuffle of the whole table.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SPREAD_MAX_SPLITS):
         return df.repartition(cores)
     return df
-
-
-class Archive:
-    """Lazy access to the tables of one archive folder."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in ARCHIVE_TABLES:
-            return read_table(self.spark, self.tables_dir, name)
-        raise AttributeError(name)
