@@ -106,6 +106,7 @@ def test_near_duplicate_headlines_against_all_pairs(spark, tables):
 
 
 def test_identical_headlines_pair_up_and_short_ones_do_not(spark):
+    # Made-up headlines.
     rows = [("001", "Storm hits the coast"), ("002", "storm  HITS the coast"), ("003", "Storm hits the coast"),
             ("004", "Two words"), ("005", None), ("006", "Storm hits the coast today")]
     content = spark.createDataFrame(rows, "article_no string, headline string")
@@ -163,6 +164,7 @@ def test_a_shared_common_word_alone_makes_no_candidates(spark):
 
 
 def test_full_width_spaces_separate_words(spark):
+    # Made-up headlines.
     rows = [("001", "Storm\u3000hits the coast"), ("002", "storm hits the coast")]
     content = spark.createDataFrame(rows, "article_no string, headline string")
     assert [(r.article_no_a, r.article_no_b) for r in similarity.near_duplicate_headlines(content).collect()] \
@@ -170,6 +172,7 @@ def test_full_width_spaces_separate_words(spark):
 
 
 def test_chains_join_one_cluster(spark):
+    # Made-up articles and asset URLs.
     meta = spark.createDataFrame([("003", "v1"), ("004", "v1"), ("009", "")], "article_no string, movie string")
     content = spark.createDataFrame([("001", "i1"), ("002", "i1"), ("003", "i2"), ("002", None), ("005", "i2")],
                                     "article_no string, image string")

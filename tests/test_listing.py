@@ -1,4 +1,7 @@
-"""Listing rules: page status, copies, the incremental cutoff and category checks."""
+"""Listing rules: page status, copies, the incremental cutoff and category checks.
+
+Pages, runs and article numbers here are small made-up rows built for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Snapshot de-duplication, typing, and the versioned store."""
+"""Snapshot de-duplication, typing, and the versioned store.
+
+Records, titles and article numbers here are made up for the test.
+"""
 
 from __future__ import annotations
 
