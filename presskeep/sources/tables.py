@@ -58,3 +58,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < min(cores, SPREAD_MAX_SPLITS):
         return df.repartition(cores)
     return df
+
+
+class Archive:
+    """Lazy access to the tables of one archive folder."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.tables_dir = tables_dir
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in ARCHIVE_TABLES:
+            return read_table(self.spark, self.tables_dir, name)
+        raise AttributeError(name)
