@@ -4,8 +4,9 @@ The graph is bipartite: articles on one side, assets (URLs) on the other,
 one edge per (article, asset).  Labels start as the article number and
 each round moves the least label article -> asset -> article with two
 grouped minimums, so an asset shared by a third of all articles is
-reduced map-side instead of expanding into pairs.  Rounds repeat until no
-label changes; each round's labels are checkpointed to cut lineage.
+reduced map-side instead of expanding into pairs, then jumps each label to
+its label's label.  Rounds repeat until no label changes; each round's
+labels are checkpointed to cut lineage.
 """
 
 from __future__ import annotations
@@ -24,7 +25,14 @@ def asset_edges(stored_metadata: DataFrame, stored_content: DataFrame) -> DataFr
 
 
 def connected_labels(edges: DataFrame) -> DataFrame:
-    """(article_no, label): label is the least article number in the article's component."""
+    """(article_no, label): label is the least article number in the article's component.
+
+    Each round moves the least label one hop (article -> asset -> article)
+    and then lets every article take its label's own label (pointer
+    jumping), which halves the distance along a chain, so rounds grow with
+    the logarithm of a component's diameter.  A label is always an article
+    of the same component, so taking minimums never merges components.
+    """
     edges = edges.checkpoint()
     labels = edges.select("article_no").distinct().withColumn("label", F.col("article_no")).checkpoint()
     while True:
@@ -32,9 +40,14 @@ def connected_labels(edges: DataFrame) -> DataFrame:
                        .groupBy("asset").agg(F.min("label").alias("label")))
         proposed = (edges.join(asset_label, "asset")
                     .groupBy("article_no").agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, "article_no", "left")
-                   .select("article_no", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("changed"))
+        hopped = (labels.join(proposed, "article_no", "left")
+                  .select("article_no", F.least("label", F.coalesce("proposed", "label")).alias("label")))
+        their = hopped.select(F.col("article_no").alias("label"), F.col("label").alias("label_of_label"))
+        updated = (hopped.join(their, "label", "left")
+                   .select("article_no", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
+                   .join(labels.withColumnRenamed("label", "before"), "article_no")
+                   .withColumn("changed", F.col("label") < F.col("before"))
+                   .drop("before")
                    .checkpoint())
         n_changed = updated.filter("changed").count()
         labels = updated.drop("changed")

@@ -180,6 +180,17 @@ def test_chains_join_one_cluster(spark):
     assert got == {"003": ("003", 3), "004": ("003", 3), "005": ("003", 3), "001": ("001", 2), "002": ("001", 2)}
 
 
+def test_a_long_chain_is_one_cluster(spark):
+    # Made-up chain: article i shares image i with article i + 1.
+    n = 41
+    content = spark.createDataFrame([(f"{i:03d}", f"https://img.example.com/{i}.jpg") for i in range(n - 1)]
+                                    + [(f"{i + 1:03d}", f"https://img.example.com/{i}.jpg") for i in range(n - 1)],
+                                    "article_no string, image string")
+    meta = spark.createDataFrame([], "article_no string, movie string")
+    got = {r.article_no: (r.cluster_id, r.size) for r in graph.shared_asset_clusters(meta, content).collect()}
+    assert got == {f"{i:03d}": ("000", n) for i in range(n)}
+
+
 def test_category_model_held_out_accuracy_and_repeatability(spark, sf001):
     a = Archive(spark, sf001)
     arts = classify.labelled_articles(a.stored_metadata, a.stored_content)
