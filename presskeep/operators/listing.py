@@ -222,6 +222,15 @@ def accepted_run_items(listing_pages: DataFrame, categories: DataFrame) -> DataF
     return items.join(first, "run_id", "left_semi"), pages, first
 
 
+# A snapshot record: its run, place in the run and every record field.
+SNAPSHOT_RECORD_COLUMNS = ("run_id", "category", "seq", *RECORD_FIELDS, "extra_json")
+
+
+def snapshot_records(df: DataFrame) -> DataFrame:
+    """Numbered items as complete snapshot records (the snapshot_items layout)."""
+    return df.select(*SNAPSHOT_RECORD_COLUMNS)
+
+
 def snapshot_columns(df: DataFrame) -> DataFrame:
     return df.select("run_id", "category", "seq", "page", "article_no", "update_time", "short_title", "movie")
 
@@ -232,14 +241,6 @@ def full_listing_crawl(listing_pages: DataFrame, categories: DataFrame) -> DataF
     return number_rows(items)
 
 
-def discover_new_articles(listing_pages: DataFrame, categories: DataFrame,
-                          stored_metadata: DataFrame, stored_content: DataFrame) -> DataFrame:
-    """New items of each accepted run up to its stop page, numbered by ``seq``: the run's snapshot."""
-    items, _, _ = accepted_run_items(listing_pages, categories)
-    kept = apply_cutoff(mark_new(items, stored_metadata, stored_content))
-    return number_rows(kept.drop("stop_page", "is_new"))
-
-
 def listing_page_urls(listing_pages: DataFrame, categories: DataFrame) -> DataFrame:
     """Pages 2..max_page of every run of a configured category, with request URLs and fetch state."""
     dim = broadcast_if_small(categories.select("category", "category_id", "listing_url"))

@@ -106,7 +106,8 @@ def cutoff_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each run's discovered records as a snapshot partition and count them back."""
-    records = discover_new_articles(spark, tables_dir)
+    a = Archive(spark, tables_dir)
+    records = discovery.discovered_records(a.listing_pages, a.categories, a.stored_metadata, a.stored_content)
     path = new_work_dir(spark, "snapshots")
     discovery.write_snapshots(records, path)
     return discovery.snapshot_partition_counts(discovery.read_snapshots(spark, path))
