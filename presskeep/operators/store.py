@@ -25,25 +25,27 @@ def complete_articles(stored_metadata: DataFrame, stored_content: DataFrame) ->
     return meta.join(content, "article_no")
 
 
-def article_document(stored_metadata: DataFrame, stored_content: DataFrame) -> Column:
+def article_document(stored_metadata: DataFrame, stored_content: DataFrame, pretty: bool = False) -> Column:
     """JSON text ``{"metadata": {...}, "article": {...}}`` without stored_at.
 
     Nulls are written as JSON null, integers stay integers and non-ASCII
-    text is written as is.
+    text is written as is.  ``pretty`` indents the document for reading.
     """
     meta = F.struct(*[F.col("m")[c].alias(c) for c in _without_stored_at(stored_metadata)])
     art = F.struct(*[F.col("c")[c].alias(c) for c in _without_stored_at(stored_content)])
-    return F.to_json(F.struct(meta.alias("metadata"), art.alias("article")), {"ignoreNullFields": "false"})
+    options = {"ignoreNullFields": "false", "pretty": "true" if pretty else "false"}
+    return F.to_json(F.struct(meta.alias("metadata"), art.alias("article")), options)
 
 
 def _lookup_ids(ids: DataFrame) -> DataFrame:
     return ids.select("article_no").where(F.col("article_no").isNotNull()).distinct()
 
 
-def fetch_article(ids: DataFrame, stored_metadata: DataFrame, stored_content: DataFrame) -> DataFrame:
+def fetch_article(ids: DataFrame, stored_metadata: DataFrame, stored_content: DataFrame,
+                  pretty: bool = False) -> DataFrame:
     """Per requested id: ``found`` and the article's JSON document when found."""
     docs = complete_articles(stored_metadata, stored_content).select(
-        "article_no", article_document(stored_metadata, stored_content).alias("json"))
+        "article_no", article_document(stored_metadata, stored_content, pretty).alias("json"))
     return (_lookup_ids(ids).join(docs, "article_no", "left")
             .select("article_no", F.col("json").isNotNull().alias("found"), "json"))
 

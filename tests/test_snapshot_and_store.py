@@ -110,6 +110,8 @@ def test_fetch_article_keeps_integers_nulls_and_text(spark):
     assert doc["metadata"]["category_id"] == 3 and doc["metadata"]["short_title"] == "住民"
     assert doc["article"]["headline"] is None and doc["article"]["text"] == "a\nb"
     assert "stored_at" not in doc["metadata"] and "住民" in got["001"].json
+    pretty = fetch_article(ids, meta, content, pretty=True).filter("found").first().json
+    assert "\n" in pretty and json.loads(pretty) == doc
 
 
 def test_upsert_rows_keeps_other_rows(spark):
