@@ -19,6 +19,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.speculation": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stream state (one row per unstored article, say) lives in RocksDB on
+    # local disk with a bounded memory cache, not wholly in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
