@@ -7,6 +7,7 @@ transport answers the requests, so nothing leaves the process.
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 from presskeep.plans import crawl, discovery
 
@@ -74,3 +75,55 @@ def test_unreachable_listing_gives_one_failed_row_per_category(spark, tmp_path):
     rows = pages.collect()
     assert sorted((r.category, r.page, r.http_status) for r in rows) == [("alpha", 1, 0), ("beta", 1, 0)]
     assert all(r.error.startswith("OSError") and r.body is None for r in rows)
+
+
+def _scenario_site(scenarios):
+    """Made-up listings: per category id, (max_page, page holding the stored article or None, page 1 has max_page)."""
+    pages = {}
+    for cid, (max_page, stored_on, has_max) in scenarios.items():
+        for p in range(1, max_page + 1):
+            items = [{"article_no": f"{cid}{p:02d}{i:02d}", "category_id": str(cid), "update_time": "1"}
+                     for i in range(2)]
+            if p == stored_on:
+                items.insert(1, {"article_no": "stored", "category_id": str(cid), "update_time": "1"})
+            body = {"article_count": 2 * max_page, "item": items}
+            if has_max or p > 1:
+                body["max_page"] = max_page
+            pages[LISTING_URL % (cid, f"{p:04d}")] = (200, json.dumps(body).encode())
+    return pages
+
+
+def test_waves_request_what_the_formula_says_and_keep_what_the_cutoff_keeps(spark, tmp_path):
+    scenarios = {1: (7, 3, True), 2: (7, None, True), 3: (5, 1, True), 4: (6, 6, True), 5: (4, None, False),
+                 6: (1, None, True)}
+    served = _scenario_site(scenarios)
+    cats = spark.createDataFrame([(f"c{cid}", cid, LISTING_URL, "https://news.example.com/%s/%s.html", True)
+                                  for cid in scenarios], CATEGORIES)
+    meta = spark.createDataFrame([("stored",)], "article_no string")
+    content = spark.createDataFrame([("stored",)], "article_no string")
+    wave = 2
+    pages = crawl.crawl_listings(spark, cats, meta, content, str(tmp_path / "listing"), wave=wave,
+                                 pause_seconds=0.0, transport=lambda url: served[url],
+                                 run_time="2024-05-01T00:00:00").drop("error")
+    requested = {}
+    for r in pages.collect():
+        requested[r.category] = requested.get(r.category, 0) + 1
+    for cid, (max_page, stored_on, has_max) in scenarios.items():
+        if not has_max:
+            want = 1
+        elif stored_on is None:
+            want = max_page
+        else:
+            want = min(max_page, wave * -(-stored_on // wave))
+        assert requested[f"c{cid}"] == want, (cid, requested[f"c{cid}"], want)
+
+    # Every page of every run, as a full crawl would fetch them.
+    full_rows = [(p, f"c{cid}_2024-05-01T00:00:00", f"c{cid}", p, LISTING_URL % (cid, f"{p:04d}"),
+                  datetime(2024, 5, 1), 200, served[LISTING_URL % (cid, f"{p:04d}")][1].decode())
+                 for cid, (max_page, _, _) in scenarios.items() for p in range(1, max_page + 1)]
+    full = spark.createDataFrame(full_rows, "page_key bigint, run_id string, category string, page int, url string, "
+                                            "fetched_at timestamp, http_status int, body string")
+    kept = sorted((r.run_id, r.seq, r.article_no)
+                  for r in discovery.discover_new_articles(pages, cats, meta, content).collect())
+    assert kept == sorted((r.run_id, r.seq, r.article_no)
+                          for r in discovery.discover_new_articles(full, cats, meta, content).collect())
