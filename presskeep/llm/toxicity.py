@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presskeep.llm.common import bounded_sample, id_fold, read_table, slices, text_bytes
+from presskeep.operators.common import stage
 
 BUCKETS = 1 << 18
 # Labelled documents of each class that the model is fitted on, at most.
@@ -76,34 +77,34 @@ def subword_shares(documents: DataFrame, text: str, keep: list[str]) -> DataFram
             .mapInArrow(count, f"{kinds}, buckets array<int>, shares array<float>"))
 
 
+def telling_subwords(met: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Which buckets' shares of documents differ between the classes beyond chance.
+
+    ``met`` counts the documents of each class (rows) that have a bucket.
+    """
+    n, total = classes.sum(), met.sum(axis=0)
+    apart = met[1] / classes[1] - met[0] / classes[0]
+    chance = np.sqrt((total + 1) / n * (1 - total / (n + 1)) * (1 / classes[0] + 1 / classes[1]))
+    return (np.abs(apart) >= APART * chance) & (total >= 3)
+
+
 def train(rows: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray,
           seed: int = 7) -> tuple[np.ndarray, float]:
     """Fit embeddings and softmax; return what each bucket adds to the log-odds, and the offset.
 
-    Subwords that are about as common in either class teach only noise, so
-    their vectors stay zero.  Adam over the whole sample, with the classes
-    weighing the same whatever their numbers, so that a score of one half
-    separates them.  With one class or none the answer is that class's.
+    Adam over the whole sample, with the classes weighing the same whatever
+    their numbers, so that a score of one half separates them.
     """
     values = np.zeros(BUCKETS)
-    if len(set(labels.tolist())) < 2:
-        return values, 10.0 * (2 * labels.mean() - 1) if len(labels) else 0.0
-    n = len(rows)
+    n, classes = len(rows), np.bincount(labels, minlength=2)
     columns, weights = np.concatenate(rows), np.concatenate(shares).astype(np.float64)
-    documents = np.repeat(np.arange(n), [len(r) for r in rows])
-    classes = np.bincount(labels, minlength=2)
-    met = np.bincount(columns, minlength=BUCKETS)
-    met_toxic = np.bincount(columns[labels[documents] == 1], minlength=BUCKETS)
-    apart = met_toxic / classes[1] - (met - met_toxic) / classes[0]
-    chance = np.sqrt((met + 1) / n * (1 - met / (n + 1)) * (1 / classes[0] + 1 / classes[1]))
-    telling = (np.abs(apart) >= APART * chance) & (met >= 3)
-    kept = telling[columns]
-    if not kept.any():
+    if not len(columns):
         return values, 0.0
-    order = np.argsort(columns[kept], kind="stable")
-    columns, weights, documents = columns[kept][order], weights[kept][order], documents[kept][order]
-    used, firsts, columns = np.unique(columns, return_index=True, return_inverse=True)
-    scale = 1 / np.sqrt(np.add.reduceat(weights ** 2, firsts) / met[used])
+    documents = np.repeat(np.arange(n), [len(r) for r in rows])
+    order = np.argsort(columns, kind="stable")
+    columns, weights, documents = columns[order], weights[order], documents[order]
+    used, firsts, columns, met = np.unique(columns, return_index=True, return_inverse=True, return_counts=True)
+    scale = 1 / np.sqrt(np.add.reduceat(weights ** 2, firsts) / met)
     weights = weights * scale[columns] / 10
     rng = np.random.default_rng(seed)
     embed, soft, bias = rng.normal(0, 0.01, (len(used), DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)
@@ -129,11 +130,41 @@ def train(rows: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray,
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[np.ndarray, float]:
-    """Train on rows of text and label (0 or 1); the rows are gathered, so they must be a bounded sample."""
-    rows = subword_shares(labelled.withColumn("_label", F.col(label).cast("int")), text, ["_label"]).toArrow()
-    rows = rows.sort_by([("_label", "ascending")]) if len(rows) else rows
-    return train([r.values.to_numpy() for r in rows["buckets"]], [r.values.to_numpy() for r in rows["shares"]],
-                 np.array(rows["_label"].to_pylist(), int))
+    """Train on a bounded sample of rows of text and label (0 or 1).
+
+    Subwords that are about as common in either class teach only noise;
+    they keep a zero vector and stay on the executors, so the model's input
+    is small.  With one class or no rows at all, every text gets that class
+    or one half.
+    """
+    rows = labelled.withColumn("_label", F.col(label).cast("int"))
+    rows = stage(subword_shares(rows, text, ["_label"]), "toxicity-sample")
+    classes = np.zeros(2, np.int64)
+    for row in rows.groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect():
+        classes[row["_label"]] = row["n"]
+    if not classes.all():
+        return np.zeros(BUCKETS), 10.0 * float(np.sign(classes[1] - classes[0]))
+    # At most one row for each bucket and class.
+    counted = (rows.select("_label", F.explode("buckets").alias("bucket")).groupBy("_label", "bucket")
+               .agg(F.count(F.lit(1)).alias("n")).toArrow())
+    met = np.zeros((2, BUCKETS), np.int64)
+    met[counted["_label"].to_numpy(), counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    telling = telling_subwords(met, classes)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, shares = [], []
+            for own, part in zip(batch.column("buckets"), batch.column("shares")):
+                own, part = own.values.to_numpy(), part.values.to_numpy()
+                kept = telling[own]
+                ids.append(own[kept])
+                shares.append(part[kept])
+            yield pa.record_batch([batch.column("_label"), pa.array(ids, pa.list_(pa.int32())),
+                                   pa.array(shares, pa.list_(pa.float32()))], names=["_label", "buckets", "shares"])
+
+    found = rows.mapInArrow(choose, rows.schema).orderBy("_label", "buckets", "shares").toArrow()
+    return train([r.values.to_numpy() for r in found["buckets"]], [r.values.to_numpy() for r in found["shares"]],
+                 found["_label"].to_numpy().astype(int))
 
 
 def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, float], keep: list[str],
