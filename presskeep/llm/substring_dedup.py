@@ -72,7 +72,7 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments of every text; those equal to an earlier one of the same slice are marked as repeats."""
-    for batch, data, bounds in slices(batches, "bytes", 8 << 20):
+    for batch, data, bounds in slices(batches, "bytes"):
         document, start, count, anchor, content = segments(data, bounds)
         ids, tags = batch.column("id").to_numpy(), batch.column("tag").to_numpy()
         order = np.lexsort((start, tags[document], ids[document], content, anchor))
