@@ -29,7 +29,9 @@ from presskeep.operators.common import stage
 ORDER = 5
 # Stands before and after each text; it is no byte of UTF-8.
 BORDER = 255
-CHUNK_TEXT_BYTES = 24 << 20
+CHUNK_TEXT_BYTES = 12 << 20
+# Text handled at once within a chunk.
+SLICE = 1 << 20
 FOLDS = 10
 SMOOTHING = 0.1
 WORD_BIT = np.int64(np.iinfo(np.int64).min)
@@ -65,7 +67,7 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def chunk_counts(table: pa.Table, with_strings: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of a chunk, each with its count in the documents that teach."""
     found = []
-    for batch, data, bounds in slices(table.to_batches(), "bytes"):
+    for batch, data, bounds in slices(table.to_batches(), "bytes", SLICE):
         teaches = batch.column("teaches").to_numpy(zero_copy_only=False)
         for keys, firsts in ([strings(data, bounds)] if with_strings else []) + [words(data, bounds)]:
             taught = np.repeat(teaches, np.diff(firsts))
@@ -230,7 +232,7 @@ def score_texts(documents: DataFrame, teaches, row_id: str = "doc_id", text: str
         last = np.r_[both[order][1:] != both[order][:-1], True] if len(both) else np.zeros(0, bool)
         counts = Lookup(both[order][last], n[order][last], 0.0)
         out = []
-        for batch, data, bounds in slices(texts.to_batches(), "bytes"):
+        for batch, data, bounds in slices(texts.to_batches(), "bytes", SLICE):
             keys, firsts = strings(data, bounds)
             model = np.diff(np.r_[0.0, np.cumsum(chances(keys))][firsts])
             keys, firsts = words(data, bounds)
