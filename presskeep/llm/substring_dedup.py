@@ -168,8 +168,8 @@ def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def settle(rows: pa.Table) -> pa.RecordBatch:
         counts = rows["strings"].to_numpy().astype(np.int64)
         ids, tags, starts = (rows[c].to_numpy() for c in ("id", "tag", "start"))
-        places = np.empty(len(ids), np.int64)
-        places[np.lexsort((starts, tags, ids))] = np.arange(len(ids))
+        # A row given twice has each segment twice, in one place.
+        places = np.unique(np.stack([ids, tags, starts], axis=1), axis=0, return_inverse=True)[1].ravel()
         repeated = np.r_[False, repeated_strings(rows["text"].to_pylist(), counts, places), False]
         owner = np.repeat(np.arange(len(ids)), counts)
         edge = np.r_[True, owner[1:] != owner[:-1], True]
