@@ -1,11 +1,12 @@
 """JSON-LD extraction from article pages, as native Spark expressions.
 
-The head is cut out with a regular expression, its script elements are
-listed in order (commented-out markup is consumed by the same pattern and
-yields no block), and each block is parsed by ``from_json``.  The block is
-wrapped in ``[ ]`` so that trailing text after the JSON value makes the
-parse fail, and the interesting members are read as VARIANT so that an
-absent member (SQL NULL), a JSON null and the JSON type stay distinct.
+One regular expression lists comments, whole scripts, containers whose
+scripts do not count, and the tags that bound the head, so that none of
+them is looked for inside another.  Each script of the head is parsed by
+``from_json``, wrapped in an array with a last element of ours: text after
+the JSON value then leaves the array incomplete.  The interesting members
+are read as VARIANT so that an absent member (SQL NULL), a JSON null and
+the JSON type stay distinct.
 No Python runs per page.
 """
 
@@ -14,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HAS_HEAD = r"(?i)<head(?:\s[^>]*)?>"
-# Head contents: up to </head>, else up to <body>, else to the end.
-HEAD = r"(?is)<head(?:\s[^>]*)?>(.*?)(?:</head\s*>|<body(?:\s[^>]*)?>|$)"
-# Without head tags the elements before <body> form the head.
-BEFORE_BODY = r"(?is)^(.*?)(?:<body(?:\s[^>]*)?>|$)"
-# A comment, or a script element whose text is group 1.
-SCRIPT_OR_COMMENT = r"(?is)<!--.*?-->|<script(?:\s[^>]*)?>(.*?)</script\s*>"
+# Attributes of a tag; a quoted value may hold '>'.
+ATTRIBUTES = r"""(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?"""
+SCRIPT = rf"<script{ATTRIBUTES}>(.*?)</script\s*>"
+PARTS = (rf"(?is)<!--.*?-->|{SCRIPT}|<(noscript|template){ATTRIBUTES}>.*?</\2\s*>"
+         rf"|<(?:meta|link|base){ATTRIBUTES}>|<head{ATTRIBUTES}>|</head\s*>|<body{ATTRIBUTES}>")
+HEAD_STARTS = r"(?i)^<head\b"
+HEAD_ENDS = r"(?i)^(</head|<body)\b"
 
 # Raw control characters inside strings are accepted; single quotes are not.
 JSON_OPTIONS = {"allowUnquotedControlChars": "true", "allowSingleQuotes": "false"}
@@ -34,20 +35,34 @@ ARTICLE_TYPE = "NewsArticle"
 
 
 def head_scripts(html: Column) -> Column:
-    """ARRAY<STRING>: non-empty texts of the head's script elements, in order."""
-    head = F.when(html.rlike(HAS_HEAD), F.regexp_extract(html, HEAD, 1)).otherwise(
-        F.regexp_extract(html, BEFORE_BODY, 1))
-    texts = F.regexp_extract_all(head, F.lit(SCRIPT_OR_COMMENT), 1)
+    """ARRAY<STRING>: non-empty texts of the scripts directly in the head, in order.
+
+    The head runs to its end tag, else to the body, else to the end of the
+    page; without head tags, what stands before the body is the head.
+    """
+    parts = F.regexp_extract_all(html, F.lit(PARTS), 0)
+    start = F.array_position(F.transform(parts, lambda p: p.rlike(HEAD_STARTS)), True)
+    after = F.slice(parts, start.cast("int") + 1, F.greatest(F.size(parts), F.lit(1)))
+    end = F.array_position(F.transform(after, lambda p: p.rlike(HEAD_ENDS)), True)
+    head = F.when(end > 0, F.slice(after, 1, end.cast("int") - 1)).otherwise(after)
+    scripts = F.filter(head, lambda p: p.rlike(r"(?i)^<script\b"))
+    texts = F.transform(scripts, lambda p: F.regexp_extract(p, "(?is)^" + SCRIPT, 1))
     return F.filter(texts, lambda t: F.length(t) > 0)
 
 
+# Marks the element put after a parsed text.
+LAST = "presskeep:last"
+
+
 def parse_json_object(text: Column, schema: str) -> Column:
     """Parse ``text`` as exactly one JSON object; null otherwise.
 
     ``schema`` is the struct type to read, given as ``array<struct<...>>``.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, JSON_OPTIONS)
-    return F.when(F.size(parsed) == 1, parsed.getItem(0))
+    marked = schema.removesuffix(">>") + f", `{LAST}`: boolean>>"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{LAST}":true}}]')), marked, JSON_OPTIONS)
+    complete = (F.size(parsed) == 2) & F.coalesce(parsed.getItem(1)[LAST], F.lit(False))
+    return F.when(complete, F.get(parsed, 0))
 
 
 def _variant_string(v: Column) -> Column:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 # optionally surrounded by white space.  '', '12.0', '1_000' and 'x3' fail.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
-# ISO-8601 timestamps with an offset, with and without fractional seconds.
-ISO_WITH_OFFSET = ("yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-                   "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
+# ISO-8601 timestamps with an offset; seconds, their fraction and the offset's minutes may be missing.
+ISO_WITH_OFFSET = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)$"
 
 
 def parse_long(text: Column) -> Column:
@@ -43,7 +42,10 @@ def fill_template(template: Column, *args: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """ISO-8601 text with offset -> TIMESTAMP, null when it does not parse."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in ISO_WITH_OFFSET])
+    whole = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
+    whole = F.regexp_replace(whole, r"(:\d\d(?:\.\d+)?[+-]\d\d):?(\d\d)?$", "$1:$2")
+    whole = F.regexp_replace(whole, r":$", ":00")
+    return F.when(text.rlike(ISO_WITH_OFFSET), whole.try_cast("timestamp"))
 
 
 def utc_day(ts: Column) -> Column:

@@ -34,7 +34,7 @@ def is_held_out():
 def category_pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
-        RegexTokenizer(inputCol="doc", outputCol="words", pattern=r"\W+", toLowercase=True),
+        RegexTokenizer(inputCol="doc", outputCol="words", pattern=r"(?U)\W+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITER, regParam=0.01,

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from presskeep.functions.text import url_host
 
 LEDGER_SCHEMA = (
-    "run_id string, kind string, category string, article_no string, url string, dst_path string, "
+    "attempt_id bigint, run_id string, kind string, category string, article_no string, url string, dst_path string, "
     "status string, n_bytes bigint, error string, attempted_at timestamp"
 )
 
@@ -109,13 +109,13 @@ def fetch_partition(batches: Iterator[pd.DataFrame], root: str, run_id: str, pau
                     _store_file(root, row.dst_path, data)
                     n_bytes = len(data)
                 except Exception as err:
-                    status, error = "failed", f"{type(err).__name__}: {err}"[:500]
+                    status, error = "failed", f"{type(err).__name__}: {err}"
                 last_request[row.host] = time.monotonic()
-            out.append({"run_id": run_id, "kind": row.kind, "category": row.category,
+            out.append({"attempt_id": uuid.uuid4().int >> 65, "run_id": run_id, "kind": row.kind, "category": row.category,
                         "article_no": row.article_no, "url": row.url, "dst_path": row.dst_path,
                         "status": status, "n_bytes": n_bytes, "error": error,
                         "attempted_at": datetime.now(timezone.utc).replace(tzinfo=None)})
-        yield pd.DataFrame(out, columns=["run_id", "kind", "category", "article_no", "url", "dst_path",
+        yield pd.DataFrame(out, columns=["attempt_id", "run_id", "kind", "category", "article_no", "url", "dst_path",
                                          "status", "n_bytes", "error", "attempted_at"])
 
 
@@ -163,7 +163,7 @@ def fetch_page_partition(batches: Iterator[pd.DataFrame], pause_seconds: float,
                 status, data = transport(row.url)
                 body = data.decode("utf-8", errors="replace") if data else None
             except Exception as err:
-                error = f"{type(err).__name__}: {err}"[:500]
+                error = f"{type(err).__name__}: {err}"
             last_request[row.host] = time.monotonic()
             out.append({"run_id": row.run_id, "category": row.category, "page": row.page, "url": row.url,
                         "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None),

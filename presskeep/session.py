@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.speculation": "false",
+    # Pages repeat keys in JSON objects; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Stream state (one row per unstored article, say) lives in RocksDB on
     # local disk with a bounded memory cache, not wholly in executor memory.

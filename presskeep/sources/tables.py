@@ -32,32 +32,16 @@ def table_path(tables_dir: str, name: str) -> str:
 
 # Tables whose rows carry raw page text that the jobs parse row by row.
 RAW_TEXT_TABLES = ("listing_pages", "article_html")
+# Session setting: number of tasks to deal raw page text to before it is
+# parsed, for tables held in too few row groups to be read by all cores.
+RAW_TASKS = "presskeep.rawTextTasks"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one archive table; column pruning and filters reach the scan."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if name in RAW_TEXT_TABLES else df
-
-
-# A scan with fewer splits than this (a few GB at most) is cheap to
-# redistribute; a larger one already runs on enough tasks.
-SPREAD_MAX_SPLITS = 64
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields very few splits over all cores.
-
-    A Parquet file is split by row group, so a table held in a few large
-    row groups would leave the parsing that follows to a few cores.  Such a
-    scan is redistributed round-robin over all cores.  A scan of a large
-    table already has many splits and is returned unchanged: redistributing
-    it would cost a shuffle of the whole table.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < min(cores, SPREAD_MAX_SPLITS):
-        return df.repartition(cores)
-    return df
+    tasks = spark.conf.get(RAW_TASKS, None) if name in RAW_TEXT_TABLES else None
+    return df.repartition(int(tasks)) if tasks else df
 
 
 class Archive:
@@ -65,6 +49,8 @@ class Archive:
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
+        # Pages repeat keys in JSON objects; the last one counts, in any session.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self.tables_dir = tables_dir
 
     def __getattr__(self, name: str) -> DataFrame:

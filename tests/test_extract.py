@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from presskeep.functions.jsonld import article_fields, parse_blocks
+from presskeep.functions.text import iso_instant
 
 ARTICLE = {"@context": "https://schema.org", "@type": "NewsArticle", "headline": "Bridge reopens",
            "datePublished": "2024-03-01T09:00:00+09:00", "dateModified": "2024-03-01T10:00:00+09:00",
@@ -115,3 +116,33 @@ def test_bad_article_stops_the_search(spark):
 def test_long_page(spark):
     filler = "<meta name='x' content='" + "y" * 2_000_000 + "'>"
     assert extract(spark, page(filler + script(ARTICLE))).status == "ok"
+
+
+@pytest.mark.parametrize("html", [
+    page(script({**ARTICLE, "headline": "What </head> and <body> mean"})),
+    page("<!-- </head> -->" + script(ARTICLE)),
+    page('<meta content="a > b </head>">' + script(ARTICLE)),
+    page("<noscript>" + script({**ARTICLE, "headline": "Decoy"}) + "</noscript>" + script(ARTICLE)),
+    page("<template>" + script({**ARTICLE, "headline": "Decoy"}) + "</template>" + script(ARTICLE)),
+    "<title>t</title>" + script({**ARTICLE, "description": "about <body> tags"}) + "<body><p>x</p></body>",
+    page(script(None, json.dumps(ARTICLE).replace('"url":', '"url": "https://img.example.com/0.jpg", "url":'))),
+])
+def test_markup_within_scripts_and_containers_misleads_nothing(spark, html):
+    found = extract(spark, html)
+    assert found.status == "ok" and found.n_article_blocks == 1
+    assert found.headline != "Decoy" and found.image == "https://img.example.com/1.jpg"
+
+
+@pytest.mark.parametrize("tail", ["] junk", "]", ",", ", {}", "; x"])
+def test_text_after_the_json_value_is_not_allowed(spark, tail):
+    assert extract(spark, page(script(None, json.dumps(ARTICLE) + tail))).status == "no_article"
+
+
+@pytest.mark.parametrize("text, seconds", [
+    ("2024-03-01T09:00:00+09:00", 0), ("2024-03-01T09:00:00+0900", 0), ("2024-03-01T09:00:00+09", 0),
+    ("2024-03-01T09:00+09:00", 0), ("2024-03-01T00:00Z", 0), ("2024-03-01T00:00:07.1234567Z", 7),
+    ("2024-03-01T09:00:00", None), ("2024-03-01", None), ("2024-13-01T09:00:00Z", None), ("", None),
+])
+def test_iso_times_with_any_offset_form(spark, text, seconds):
+    found = spark.createDataFrame([(text,)], "t string").select(F.unix_seconds(iso_instant(F.col("t")))).first()[0]
+    assert found == (None if seconds is None else 1709251200 + seconds)

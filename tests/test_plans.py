@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from presskeep.plans import jobs
-from presskeep.sources.tables import read_table, spread
+from presskeep.sources.tables import RAW_TASKS, read_table
 
 
 def _plan(df) -> str:
@@ -23,14 +23,16 @@ def test_discovery_reads_raw_listing_pages_at_most_once(spark, sf001):
     assert plan.count("listing_pages.parquet") <= 1
 
 
-def test_thin_scans_are_spread_and_filters_still_reach_them(spark, sf001):
-    cores = spark.sparkContext.defaultParallelism
-    pages = read_table(spark, sf001, "listing_pages")
-    assert pages.rdd.getNumPartitions() >= min(cores, 2)
+def test_raw_text_is_dealt_to_tasks_only_when_asked(spark, sf001):
+    assert "Exchange" not in _plan(read_table(spark, sf001, "listing_pages"))
+    spark.conf.set(RAW_TASKS, "5")
+    try:
+        pages = read_table(spark, sf001, "listing_pages")
+    finally:
+        spark.conf.unset(RAW_TASKS)
+    assert pages.rdd.getNumPartitions() == 5
     plan = _plan(pages.filter(F.col("page") == 1).select("run_id"))
     assert "EqualTo(page,1)" in plan
-    small = spark.range(10).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == cores or cores == 1
 
 
 def test_top_articles_per_category_limit_before_the_shuffle(spark, sf001):

@@ -71,7 +71,7 @@ def test_upsert_replaces_whole_rows_and_repeats_change_nothing(spark, store):
     store.upsert(batch_m, batch_c)
     again = sorted(map(tuple, store.metadata().collect())), sorted(map(tuple, store.content().collect()))
     assert first == again
-    assert store.current_version() == 3
+    assert store.current_version() == 2
 
 
 def test_failed_commit_leaves_readers_on_the_old_version(spark, store):
@@ -137,17 +137,27 @@ def test_snapshot_write_replaces_only_the_runs_written(spark, tmp_path):
 
 def test_small_upserts_write_deltas_that_readers_merge(spark, tmp_path):
     now = datetime(2024, 6, 1)
-    st = ArchiveStore(spark, str(tmp_path / "store"), n_files=2, max_deltas=2, compact_ratio=0.5)
+    st = ArchiveStore(spark, str(tmp_path / "store"), n_files=2, compact_ratio=0.5)
     st.commit(_meta(spark, [{"article_no": f"{i:03d}", "short_title": "base", "stored_at": now} for i in range(20)]),
               _content(spark, [{"article_no": f"{i:03d}", "headline": "base", "stored_at": now} for i in range(20)]))
     expected_meta = {f"{i:03d}": "base" for i in range(20)}
-    for n, ids in enumerate([["001", "050"], ["001", "002"], ["003"]], start=1):
+    for n, ids in enumerate([["001", "050"], ["001", "002"], ["003"], [f"{i:03d}" for i in range(12)]], start=1):
         st.upsert(_meta(spark, [{"article_no": a, "short_title": f"u{n}", "stored_at": now} for a in ids]),
                   _content(spark, [{"article_no": a, "headline": f"u{n}", "stored_at": now} for a in ids]))
         expected_meta.update({a: f"u{n}" for a in ids})
         assert {r.article_no: r.short_title for r in st.metadata().collect()} == expected_meta
         assert {r.article_no: r.headline for r in st.content().collect()} == expected_meta
     kinds = [r.kind for r in st.history().orderBy("version").collect()]
-    assert kinds == ["full", "delta", "delta", "full"]
+    assert kinds == ["full", "delta", "delta", "delta", "full"]
     assert {r.article_no: r.short_title for r in st.metadata(version=2).collect()}["001"] == "u1"
     assert st.metadata(version=1).filter("short_title != 'base'").count() == 0
+
+
+def test_reset_hides_the_former_contents(spark, tmp_path):
+    st = ArchiveStore(spark, str(tmp_path / "store"), n_files=1)
+    rows = [{"article_no": "001", "stored_at": datetime(2024, 6, 1)}]
+    st.commit(_meta(spark, rows), _content(spark, rows))
+    st.create(reset=True)
+    assert st.metadata().count() == 0 and st.content().count() == 0
+    with pytest.raises(FileNotFoundError):
+        st.metadata(version=1)
