@@ -28,13 +28,14 @@ TABLES = 2
 # Interval bounds of a projection, whose values have a standard deviation of one.
 CUTS = (-1.0, 0.0, 1.0)
 # Vectors a bucket holds on average; more vectors take more projections.
-BUCKET_ROWS = 4096
+BUCKET_ROWS = 16384
 # Estimated chance, in each table, that a visited bucket holds a given near vector.
 # Two tables miss it together about once in twenty times.
 VISIT_SHARE = 0.8
 # Cosine of the neighbours for which chances are estimated; nearer ones are found more surely.
 NEAR_COSINE = 0.2
-BLOCK_ROWS = 4096
+# Vectors or queries of a bucket that one task compares at once.
+BLOCK_ROWS = 16384
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
