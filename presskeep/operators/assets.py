@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presskeep.functions.text import basename, fill_template, url_host, utc_day
-from presskeep.operators.common import broadcast_if_small
 from presskeep.operators.extract import latest_page_articles
 from presskeep.operators.snapshot import latest_run_records
 
@@ -34,7 +33,7 @@ def listed_articles(snapshot_items: DataFrame) -> DataFrame:
 
 def html_manifest(snapshot_items: DataFrame, categories: DataFrame) -> DataFrame:
     """Page URL and destination of each listed article of a configured category."""
-    dim = broadcast_if_small(categories.select("category", "article_url"))
+    dim = categories.select("category", "article_url")
     return (listed_articles(snapshot_items).join(dim, "category")
             .select("category", "article_no",
                     fill_template(F.col("article_url"), F.col("category"), F.col("article_no")).alias("url"),
@@ -56,7 +55,7 @@ def video_manifest(snapshot_items: DataFrame) -> DataFrame:
 
 def image_manifest(snapshot_items: DataFrame, article_html: DataFrame) -> DataFrame:
     """Lead image URL from each listed article's extracted page, with its destination."""
-    pages = latest_page_articles(article_html).select(
+    pages = latest_page_articles(article_html, ["status", "image"]).select(
         "category", "article_no", F.when(F.col("article.status") == "ok", F.col("article.image")).alias("url"))
     return (listed_articles(snapshot_items).join(pages, ["category", "article_no"], "left")
             .select("category", "article_no", "url", _media_path("img/", F.col("url")).alias("dst_path")))
@@ -81,18 +80,22 @@ def pending_assets(snapshot_items: DataFrame, categories: DataFrame, article_htm
 
 
 def _plan_actions(plan: DataFrame, asset_files: DataFrame) -> DataFrame:
-    """Add ``action``: no_url, exists, fetch (least article_no per destination) or duplicate."""
-    present = present_files(asset_files).withColumn("_present", F.lit(True))
-    with_files = plan.join(present, "dst_path", "left")
+    """Add ``action``: no_url, exists, fetch (least article_no per destination) or duplicate.
+
+    Rows without a URL have no destination; the article number stands in as
+    their join key, so that they do not all meet in one task.
+    """
+    present = present_files(asset_files).select(F.col("dst_path").alias("_key"), F.lit(True).alias("_present"))
+    with_files = plan.withColumn("_key", F.coalesce("dst_path", "article_no")).join(present, "_key", "left")
     exists = basename(F.col("url")).eqNullSafe("") | F.col("_present").isNotNull()
     candidates = with_files.filter(F.col("url").isNotNull() & ~exists)
-    winners = candidates.groupBy("dst_path").agg(F.min("article_no").alias("_winner"))
-    out = with_files.join(winners, "dst_path", "left")
+    winners = candidates.groupBy("_key").agg(F.min("article_no").alias("_winner"))
+    out = with_files.join(winners, "_key", "left")
     action = (F.when(F.col("url").isNull(), F.lit("no_url"))
               .when(exists, F.lit("exists"))
               .when(F.col("article_no") == F.col("_winner"), F.lit("fetch"))
               .otherwise(F.lit("duplicate")))
-    return out.withColumn("action", action).drop("_present", "_winner")
+    return out.withColumn("action", action).drop("_key", "_present", "_winner")
 
 
 def download_article_pages(snapshot_items: DataFrame, categories: DataFrame, asset_files: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def download_article_pages(snapshot_items: DataFrame, categories: DataFrame, ass
 
 def download_article_images(snapshot_items: DataFrame, article_html: DataFrame, asset_files: DataFrame) -> DataFrame:
     """Image download plan from the first NewsArticle block of each listed article's latest page."""
-    pages = latest_page_articles(article_html).select(
+    pages = latest_page_articles(article_html, ["first_image_url"]).select(
         "category", "article_no", F.col("article.first_image_url").alias("url"))
     plan = (listed_articles(snapshot_items).join(pages, ["category", "article_no"], "left")
             .select("category", "article_no", "url", _media_path("img/", F.col("url")).alias("dst_path")))
@@ -121,7 +124,7 @@ def download_article_videos(snapshot_items: DataFrame, asset_files: DataFrame) -
 
 def legacy_content_download(snapshot_items: DataFrame, categories: DataFrame, asset_files: DataFrame) -> DataFrame:
     """Legacy bundles: an article's page and video planned together, skipped if either file exists."""
-    dim = broadcast_if_small(categories.select("category", "article_url"))
+    dim = categories.select("category", "article_url")
     recs = latest_run_records(snapshot_items).join(dim, "category")
     html_path = _concat_path("html/", F.col("category"), "/", F.col("article_no"), ".html")
     video_path = _concat_path("video/", F.col("category"), "/", F.col("article_no"), ".mp4")

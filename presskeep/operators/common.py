@@ -5,23 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (categories and the like) are broadcast only when a
-# count proves them small; larger ones are left to the planner and AQE.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str], keep: list[str]) -> DataFrame:
     """One row per ``keys``: the ``keep`` columns of the row greatest in ``order``.
 
-    A hash aggregate with map-side combining, so a key holding many rows
-    is reduced before the shuffle.
+    Rows are combined before the shuffle, so a key holding many of them is
+    reduced there.
     """
     packed = F.struct(*[F.col(c) for c in keep])
     ordering = F.struct(*[F.col(c) for c in order])

@@ -57,21 +57,29 @@ def chosen_pages(article_html: DataFrame, keep_blocks: bool = False) -> DataFram
                  F.count(order).alias("n_usable")))
 
 
-def latest_page_articles(article_html: DataFrame) -> DataFrame:
-    """Per (category, article_no) with a usable fetch: the extraction of the latest one."""
-    order = F.when(F.col("usable"), F.struct("fetched_at", "fetch_id"))
+def latest_page_articles(article_html: DataFrame, fields: list[str]) -> DataFrame:
+    """Per (category, article_no) with a usable fetch: ``article`` with ``fields`` of the latest one's extraction.
+
+    Only those fields are shuffled, so a caller that needs no text moves none.
+    """
+    wanted = F.struct(*[F.col("x.article")[name].alias(name) for name in fields])
     return (page_extracts(article_html).filter("usable")
+            .select("category", "article_no", "fetched_at", "fetch_id", wanted.alias("article"))
             .groupBy("category", "article_no")
-            .agg(F.max_by("x", order)["article"].alias("article")))
+            .agg(F.max_by("article", F.struct("fetched_at", "fetch_id")).alias("article")))
 
 
 def html_corpus_scan(article_html: DataFrame) -> DataFrame:
-    """The latest usable page of each (category, article_no), its size and fetch count."""
-    order = F.when(usable_fetch(), F.struct("fetched_at", "fetch_id"))
-    picked = F.struct("fetch_id", "fetched_at", F.length("html").cast("bigint").alias("n_chars"))
-    return (article_html.select("category", "article_no", "fetch_id", "fetched_at", "http_status", "html")
+    """The latest usable page of each (category, article_no), its size and fetch count.
+
+    A page's size is worked out in the scan and also breaks ties; as it is
+    used twice, the optimizer leaves it there, and no HTML is sorted.
+    """
+    size = F.when(F.col("http_status") == 200, F.length("html").cast("bigint"))
+    page = F.when(F.col("n_chars").isNotNull(), F.struct("fetched_at", "fetch_id", "n_chars"))
+    return (article_html.select("category", "article_no", "fetch_id", "fetched_at", size.alias("n_chars"))
             .groupBy("category", "article_no")
-            .agg(F.max_by(picked, order).alias("p"), F.count(F.lit(1)).alias("n_fetches"))
+            .agg(F.max(page).alias("p"), F.count(F.lit(1)).alias("n_fetches"))
             .filter(F.col("p").isNotNull())
             .select("category", "article_no", "p.fetch_id", "p.fetched_at", "p.n_chars", "n_fetches"))
 
@@ -86,20 +94,22 @@ def jsonld_blocks(article_html: DataFrame) -> DataFrame:
 
 def article_extract(article_html: DataFrame) -> DataFrame:
     """Status and content of the first NewsArticle block of each chosen page."""
-    return (latest_page_articles(article_html)
+    return (latest_page_articles(article_html, ["status", *ARTICLE_COLUMNS])
             .select("category", "article_no", "article.status", *[f"article.{c}" for c in ARTICLE_COLUMNS]))
 
 
 def extract_status_report(article_html: DataFrame) -> DataFrame:
     """Pages per category by extraction outcome; pairs without a usable fetch count as no_html."""
-    pages = chosen_pages(article_html)
-    status = F.coalesce(F.col("page.article.status"), F.lit("no_html"))
-    return pages.groupBy("category", status.alias("status")).agg(F.count(F.lit(1)).alias("n"))
+    order = F.when(F.col("usable"), F.struct("fetched_at", "fetch_id"))
+    pages = (page_extracts(article_html)
+             .select("category", "article_no", "usable", "fetched_at", "fetch_id", F.col("x.article.status").alias("status"))
+             .groupBy("category", "article_no").agg(F.max_by("status", order).alias("status")))
+    return pages.groupBy("category", F.coalesce("status", F.lit("no_html")).alias("status")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def decoy_article_pages(article_html: DataFrame) -> DataFrame:
     """Chosen pages with two or more NewsArticle blocks in the head."""
-    pages = latest_page_articles(article_html)
+    pages = latest_page_articles(article_html, ["n_article_blocks", "first_headline"])
     return (pages.filter(F.col("article.n_article_blocks") >= 2)
             .select("category", "article_no", F.col("article.n_article_blocks").alias("n_article_blocks"),
                     F.col("article.first_headline").alias("first_headline")))

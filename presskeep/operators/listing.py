@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from presskeep.functions.jsonld import parse_json_object
 from presskeep.functions.text import fill_template, page_number_text
-from presskeep.operators.common import broadcast_if_small, known_articles, latest_by, stage
+from presskeep.operators.common import known_articles, latest_by, stage
 
 PAGE_SCHEMA = "array<struct<article_count: variant, max_page: variant, item: variant>>"
 
@@ -178,7 +178,7 @@ def category_resolve(listing_pages: DataFrame, categories: DataFrame, strict: bo
     ``strict`` the job fails, naming every unknown category.
     """
     runs = listing_pages.select("run_id", "category").distinct()
-    dim = broadcast_if_small(categories.select("category", "category_id"))
+    dim = categories.select("category", "category_id")
     resolved = (runs.join(dim, "category", "left")
                 .select("run_id", "category", "category_id", F.col("category_id").isNotNull().alias("known")))
     if strict:
@@ -214,7 +214,7 @@ def accepted_run_items(listing_pages: DataFrame, categories: DataFrame) -> DataF
     run's ``max_page`` from page 1.
     """
     pages = parsed_listing(listing_pages)
-    dim = broadcast_if_small(categories.select("category"))
+    dim = categories.select("category")
     first = (pages.filter((F.col("page") == 1) & F.col("usable") & F.col("has_max_page"))
              .join(dim, "category", "left_semi")
              .select("run_id", F.col("max_page").alias("run_max_page")))
@@ -243,7 +243,7 @@ def full_listing_crawl(listing_pages: DataFrame, categories: DataFrame) -> DataF
 
 def listing_page_urls(listing_pages: DataFrame, categories: DataFrame) -> DataFrame:
     """Pages 2..max_page of every run of a configured category, with request URLs and fetch state."""
-    dim = broadcast_if_small(categories.select("category", "category_id", "listing_url"))
+    dim = categories.select("category", "category_id", "listing_url")
     # The latest page-1 copy among those that state an integer max_page.
     first_pages = parse_pages(
         listing_pages.filter((F.col("page") == 1) & (F.col("http_status") == 200))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from presskeep.plans import jobs
@@ -39,3 +41,15 @@ def test_top_articles_per_category_limit_before_the_shuffle(spark, sf001):
     df = jobs.latest_articles_per_category(spark, sf001)
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def _moved(df) -> str:
+    """The output columns of every sort and shuffle of a plan."""
+    nodes = re.findall(r"\n\(\d+\) (?:Sort|Exchange)\nInput \[\d+\]: \[(.*?)\]\n", df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+    assert nodes
+    return " ".join(nodes)
+
+
+def test_page_scan_sorts_and_shuffles_no_html(spark, sf001):
+    assert "html#" not in _moved(jobs.html_corpus_scan(spark, sf001))
