@@ -207,6 +207,14 @@ def download_run_report(asset_ledger: DataFrame) -> DataFrame:
                     F.when(F.col("status") == "failed", F.col("_ids")).alias("failed_ids")))
 
 
+def failed_downloads(asset_ledger: DataFrame) -> DataFrame:
+    """Per run and kind, each article with a failed attempt: how many failed, and the last one's error."""
+    last_error = F.max_by("error", F.struct("attempted_at", "attempt_id"))
+    return (asset_ledger.filter(F.col("status") == "failed")
+            .groupBy("run_id", "kind", "article_no")
+            .agg(F.count(F.lit(1)).alias("n_failed"), last_error.alias("last_error")))
+
+
 def host_download_volume(asset_ledger: DataFrame) -> DataFrame:
     """Per remote host and UTC day: done files and bytes, and failures."""
     rows = asset_ledger.filter(F.col("url").isNotNull())

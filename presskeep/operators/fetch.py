@@ -1,27 +1,34 @@
-"""Fetching planned files: one task per remote host, politely paced.
-
-Rows of a download plan are hash-partitioned by host, so every host is
-served by exactly one task, which pauses between its requests; different
-hosts download in parallel.  Each file is written under a hidden
-temporary name in its destination folder and renamed into place only
-when complete, so a lost or retried task never leaves a partial file, and
-a destination that already holds bytes is skipped, so retries and
-restarted runs do not fetch twice.  Every attempt yields one ledger row;
-a failure stops no other row and leaves no file.
-
-The destination root must be storage every executor can reach.
+"""Fetching planned files and listing pages, politely paced per remote host.
+
+The rows of a plan are partitioned by host, so one task serves a host and
+pauses between its requests; hosts that share a task take turns, and others
+download in parallel.  A file is copied in chunks to a hidden temporary name
+in its destination folder and renamed into place when complete, so a lost or
+retried task leaves no partial file at a destination.  A destination that
+holds bytes is skipped, so a restarted run does not fetch it twice.  Every
+attempt yields one ledger row; a failure stops no other row and leaves no
+file.
+
+The destination root is a path or a URI of any file system that pyarrow
+knows (file, hdfs, s3, gs) and that all executors reach.  A *mirror*, a
+table of answers (url, http_status, body), can stand in for the remote
+hosts; a URL without a row there is one that nobody serves.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
+import io
 import time
+import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from typing import BinaryIO
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,110 +36,134 @@ from presskeep.functions.text import url_host
 
 LEDGER_SCHEMA = (
     "attempt_id bigint, run_id string, kind string, category string, article_no string, url string, dst_path string, "
-    "status string, n_bytes bigint, error string, attempted_at timestamp"
+    "status string, n_bytes bigint, sha256 string, error string, attempted_at timestamp"
 )
+LEDGER_COLUMNS = [column.split()[0] for column in LEDGER_SCHEMA.split(", ")]
 
-Transport = Callable[[str], bytes]
-# A page transport answers a URL with (HTTP status, body bytes), error pages included.
-PageTransport = Callable[[str], tuple[int, bytes]]
+# A transport answers a URL with (HTTP status, stream of the body), error pages included.
+Transport = Callable[[str], tuple[int, BinaryIO]]
 
 PAGE_FETCH_SCHEMA = (
     "run_id string, category string, page int, url string, fetched_at timestamp, http_status int, "
     "body string, error string"
 )
+PAGE_FETCH_COLUMNS = [column.split()[0] for column in PAGE_FETCH_SCHEMA.split(", ")]
 
-
-def http_transport(timeout_seconds: float = 30.0, proxy: str | None = None) -> Transport:
-    """GET a URL; anything but HTTP 200 is an error (an error page is never saved)."""
-    def get(url: str) -> bytes:
-        handlers = [urllib.request.ProxyHandler({"http": proxy, "https": proxy})] if proxy else []
-        opener = urllib.request.build_opener(*handlers)
-        with opener.open(url, timeout=timeout_seconds) as resp:
-            if resp.status != 200:
-                raise OSError(f"HTTP {resp.status}")
-            return resp.read()
-    return get
+CHUNK_BYTES = 1 << 20
 
 
-def http_page_transport(timeout_seconds: float = 30.0, proxy: str | None = None) -> PageTransport:
-    """GET a URL and return its status and body; an HTTP error page is returned, not raised."""
-    import urllib.error
-
-    def get(url: str) -> tuple[int, bytes]:
+def http_transport(timeout_seconds: float = 30.0, proxy: str | None = None) -> Transport:
+    """GET a URL; an HTTP error page is an answer like any other."""
+    def get(url: str) -> tuple[int, BinaryIO]:
         handlers = [urllib.request.ProxyHandler({"http": proxy, "https": proxy})] if proxy else []
-        opener = urllib.request.build_opener(*handlers)
         try:
-            with opener.open(url, timeout=timeout_seconds) as resp:
-                return resp.status, resp.read()
-        except urllib.error.HTTPError as err:
-            return err.code, err.read()
+            answer = urllib.request.build_opener(*handlers).open(url, timeout=timeout_seconds)
+        except urllib.error.HTTPError as error_page:
+            answer = error_page
+        return answer.status, answer
     return get
 
 
-def _wait_for_host(last_request: dict[str, float], host: str, pause_seconds: float) -> None:
-    wait = last_request.get(host, 0.0) + pause_seconds - time.monotonic()
-    if wait > 0:
-        time.sleep(wait)
+def _requests(plan: DataFrame, mirror: DataFrame | None, n_tasks: int | None) -> DataFrame:
+    """Plan rows dealt to tasks by host, with the mirror's answer beside each row if there is a mirror."""
+    if mirror is not None:
+        answers = mirror.select("url", F.col("http_status").alias("_status"), F.col("body").cast("binary").alias("_body"))
+        plan = plan.join(answers, "url", "left").withColumn("_status", F.coalesce("_status", F.lit(0)))
+    n = n_tasks or plan.sparkSession.sparkContext.defaultParallelism
+    # Rows in hash order mix the hosts of a task, so that one's pause is another's turn.
+    return (plan.withColumn("_host", F.coalesce(url_host(F.col("url")), F.lit("")))
+            .repartition(n, "_host").withColumn("_turn", F.xxhash64("url"))
+            .sortWithinPartitions("_turn"))
 
 
-def _store_file(root: str, dst_path: str, data: bytes) -> None:
-    target = os.path.join(root, dst_path)
-    folder = os.path.dirname(target)
-    os.makedirs(folder, exist_ok=True)
-    temp = os.path.join(folder, f".{os.path.basename(target)}.{uuid.uuid4().hex}.part")
-    with open(temp, "wb") as fh:
-        fh.write(data)
-    os.replace(temp, target)
+class _Hosts:
+    """Asks for the URLs of one task's rows, pausing between two requests to a host."""
 
+    def __init__(self, transport: Transport, pause_seconds: float):
+        self.transport = transport
+        self.pause_seconds = pause_seconds
+        self.last_request: dict[str, float] = {}
 
-def _has_bytes(root: str, dst_path: str) -> bool:
-    target = os.path.join(root, dst_path)
-    return os.path.isfile(target) and os.path.getsize(target) > 0
+    def ask(self, row: dict) -> tuple[int, BinaryIO]:
+        host = row["_host"]
+        wait = self.last_request.get(host, float("-inf")) + self.pause_seconds - time.monotonic()
+        if wait > 0:
+            time.sleep(wait)
+        try:
+            if "_status" not in row:
+                return self.transport(row["url"])
+            if not row["_status"]:
+                raise OSError("no such URL")
+            return row["_status"], io.BytesIO(row["_body"] or b"")
+        finally:
+            self.last_request[host] = time.monotonic()
+
+
+def _rows(batch: pd.DataFrame) -> Iterator[dict]:
+    for values in batch.itertuples(index=False, name=None):
+        yield dict(zip(batch.columns, values))
+
+
+def _save(files: fs.FileSystem, target: str, body: BinaryIO) -> tuple[int, str]:
+    """Copy a body to its place in chunks; return its length and SHA-256 digest."""
+    folder, _, name = target.rpartition("/")
+    files.create_dir(folder, recursive=True)
+    part = f"{folder}/.{uuid.uuid4().hex}.part"
+    n_bytes, digest = 0, hashlib.sha256()
+    try:
+        with files.open_output_stream(part) as out:
+            while chunk := body.read(CHUNK_BYTES):
+                out.write(chunk)
+                digest.update(chunk)
+                n_bytes += len(chunk)
+        files.move(part, target)
+    except BaseException:
+        if files.get_file_info(part).type == fs.FileType.File:
+            files.delete_file(part)
+        raise
+    return n_bytes, digest.hexdigest()
+
+
+def fetch_partition(batches: Iterator[pd.DataFrame], root: str, run_id: str, hosts: _Hosts) -> Iterator[pd.DataFrame]:
+    """Download the rows of one task; yield their ledger rows."""
+    files, base = fs.FileSystem.from_uri(root)
+    for batch in batches:
+        attempts = []
+        for row in _rows(batch):
+            target = f"{base}/{row['dst_path']}"
+            outcome = {"status": "failed", "n_bytes": None, "sha256": None, "error": None}
+            try:
+                there = files.get_file_info(target)
+                if there.type == fs.FileType.File and there.size:
+                    with files.open_input_stream(target) as saved:
+                        digest = hashlib.sha256()
+                        while chunk := saved.read(CHUNK_BYTES):
+                            digest.update(chunk)
+                    outcome |= {"status": "exists", "n_bytes": there.size, "sha256": digest.hexdigest()}
+                else:
+                    status, body = hosts.ask(row)
+                    with body:
+                        if status != 200:
+                            raise OSError(f"HTTP {status}")
+                        n_bytes, digest = _save(files, target, body)
+                    outcome |= {"status": "done", "n_bytes": n_bytes, "sha256": digest}
+            except Exception as err:
+                outcome["error"] = f"{type(err).__name__}: {err}"
+            attempts.append(row | outcome | {"attempt_id": uuid.uuid4().int >> 65, "run_id": run_id,
+                                             "attempted_at": datetime.now(timezone.utc).replace(tzinfo=None)})
+        yield pd.DataFrame(attempts, columns=LEDGER_COLUMNS).astype({"n_bytes": "Int64"})
 
 
-def fetch_partition(batches: Iterator[pd.DataFrame], root: str, run_id: str, pause_seconds: float,
-                    transport: Transport) -> Iterator[pd.DataFrame]:
-    """Download the rows of one task in order, pausing between requests to a host."""
-    last_request: dict[str, float] = {}
-    for batch in batches:
-        out = []
-        for row in batch.itertuples(index=False):
-            status, n_bytes, error = "done", None, None
-            if _has_bytes(root, row.dst_path):
-                status, n_bytes = "exists", os.path.getsize(os.path.join(root, row.dst_path))
-            else:
-                _wait_for_host(last_request, row.host, pause_seconds)
-                try:
-                    data = transport(row.url)
-                    if not data:
-                        raise OSError("empty response")
-                    _store_file(root, row.dst_path, data)
-                    n_bytes = len(data)
-                except Exception as err:
-                    status, error = "failed", f"{type(err).__name__}: {err}"
-                last_request[row.host] = time.monotonic()
-            out.append({"attempt_id": uuid.uuid4().int >> 65, "run_id": run_id, "kind": row.kind, "category": row.category,
-                        "article_no": row.article_no, "url": row.url, "dst_path": row.dst_path,
-                        "status": status, "n_bytes": n_bytes, "error": error,
-                        "attempted_at": datetime.now(timezone.utc).replace(tzinfo=None)})
-        yield pd.DataFrame(out, columns=["attempt_id", "run_id", "kind", "category", "article_no", "url", "dst_path",
-                                         "status", "n_bytes", "error", "attempted_at"])
-
-
-def fetch_assets(plan: DataFrame, root: str, run_id: str, pause_seconds: float = 5.0,
-                 transport: Transport | None = None, n_tasks: int | None = None) -> DataFrame:
+def fetch_assets(plan: DataFrame, root: str, run_id: str, pause_seconds: float = 5.0, transport: Transport | None = None,
+                 mirror: DataFrame | None = None, n_tasks: int | None = None) -> DataFrame:
     """Ledger rows of downloading every plan row (kind, category, article_no, url, dst_path).
 
     The result is lazy: write it once (see :func:`record_attempts`) so the
     downloads run once.
     """
-    get = transport or http_transport()
-    n = n_tasks or plan.sparkSession.sparkContext.defaultParallelism
-    rows = (plan.select("kind", "category", "article_no", "url", "dst_path")
-            .withColumn("host", F.coalesce(url_host(F.col("url")), F.lit("")))
-            .repartition(n, "host")
-            .sortWithinPartitions("host", "dst_path"))
-    return rows.mapInPandas(lambda it: fetch_partition(it, root, run_id, pause_seconds, get), LEDGER_SCHEMA)
+    hosts = _Hosts(transport or http_transport(), pause_seconds)
+    rows = _requests(plan.select("kind", "category", "article_no", "url", "dst_path"), mirror, n_tasks)
+    return rows.mapInPandas(lambda batches: fetch_partition(batches, root, run_id, hosts), LEDGER_SCHEMA)
 
 
 def record_attempts(ledger_rows: DataFrame, ledger_path: str) -> DataFrame:
@@ -149,39 +180,50 @@ def fetch_rows_of(plan: DataFrame) -> DataFrame:
     return plan.filter(F.col("url").isNotNull())
 
 
-def fetch_page_partition(batches: Iterator[pd.DataFrame], pause_seconds: float,
-                         transport: PageTransport) -> Iterator[pd.DataFrame]:
-    """GET the pages of one task in order, pausing between requests to a host."""
-    last_request: dict[str, float] = {}
-    columns = ["run_id", "category", "page", "url", "fetched_at", "http_status", "body", "error"]
+def saved_pages(attempts: DataFrame, root: str) -> DataFrame:
+    """The page files that ``attempts`` left under ``root``, in the article_html layout.
+
+    Tasks open the files named by the ledger rows, so no folder is listed.
+    An empty file is a page without HTML.
+    """
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, base = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            # One page at a time: a batch of long ones need not fit in memory.
+            for row in _rows(batch):
+                with files.open_input_stream(f"{base}/{row.pop('dst_path')}") as page:
+                    html = page.read().decode("utf-8", errors="replace")
+                yield pd.DataFrame([row | {"http_status": 200, "html": html or None}])
+
+    pages = attempts.filter((F.col("kind") == "html") & F.col("status").isin("done", "exists"))
+    return pages.select("category", "article_no", F.col("attempt_id").alias("fetch_id"), "url",
+                        F.col("attempted_at").alias("fetched_at"), "dst_path").mapInPandas(
+        read, "category string, article_no string, fetch_id bigint, url string, fetched_at timestamp, "
+              "http_status int, html string")
+
+
+def fetch_page_partition(batches: Iterator[pd.DataFrame], hosts: _Hosts) -> Iterator[pd.DataFrame]:
+    """GET the listing pages of one task, one output batch a page."""
     for batch in batches:
-        out = []
-        for row in batch.itertuples(index=False):
-            _wait_for_host(last_request, row.host, pause_seconds)
-            status, body, error = None, None, None
+        for row in _rows(batch):
+            status, text, error = None, None, None
             try:
-                status, data = transport(row.url)
-                body = data.decode("utf-8", errors="replace") if data else None
+                status, body = hosts.ask(row)
+                with body:
+                    text = body.read().decode("utf-8", errors="replace") or None
             except Exception as err:
                 error = f"{type(err).__name__}: {err}"
-            last_request[row.host] = time.monotonic()
-            out.append({"run_id": row.run_id, "category": row.category, "page": row.page, "url": row.url,
-                        "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None),
-                        "http_status": status, "body": body, "error": error})
-        yield pd.DataFrame(out, columns=columns)
+            page = row | {"fetched_at": datetime.now(timezone.utc).replace(tzinfo=None), "http_status": status,
+                          "body": text, "error": error}
+            yield pd.DataFrame([page], columns=PAGE_FETCH_COLUMNS)
 
 
-def fetch_pages(requests: DataFrame, pause_seconds: float = 5.0, transport: PageTransport | None = None,
-                n_tasks: int | None = None) -> DataFrame:
+def fetch_pages(requests: DataFrame, pause_seconds: float = 5.0, transport: Transport | None = None,
+                mirror: DataFrame | None = None, n_tasks: int | None = None) -> DataFrame:
     """One row per request (run_id, category, page, url) with fetched_at, http_status, body and error.
 
-    Requests are grouped by host into tasks, each pausing between its
-    requests.  The result is lazy: write it once so each page is fetched once.
+    The result is lazy: write it once so each page is fetched once.
     """
-    get = transport or http_page_transport()
-    n = n_tasks or requests.sparkSession.sparkContext.defaultParallelism
-    rows = (requests.select("run_id", "category", "page", "url")
-            .withColumn("host", F.coalesce(url_host(F.col("url")), F.lit("")))
-            .repartition(n, "host")
-            .sortWithinPartitions("host", "run_id", "page"))
-    return rows.mapInPandas(lambda it: fetch_page_partition(it, pause_seconds, get), PAGE_FETCH_SCHEMA)
+    hosts = _Hosts(transport or http_transport(), pause_seconds)
+    rows = _requests(requests.select("run_id", "category", "page", "url"), mirror, n_tasks)
+    return rows.mapInPandas(lambda batches: fetch_page_partition(batches, hosts), PAGE_FETCH_SCHEMA)

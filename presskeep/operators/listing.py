@@ -25,15 +25,18 @@ RECORD_FIELDS = (
     "thumbnail", "update_time",
 )
 
+# Everything kept of a listing item: the known keys, and the others as one JSON object.
+ITEM_FIELDS = (*RECORD_FIELDS, "extra_json")
+
 PAGE_STATUSES = ("ok", "empty", "malformed", "bad_json", "http_error")
 
 
-def record_struct(elem):
-    """A listing item (VARIANT) as a struct of its known fields and ``extra_json``."""
-    fields = [F.try_variant_get(elem, f"$.{name}", "string").alias(name) for name in RECORD_FIELDS]
+def record_struct(elem, fields=ITEM_FIELDS):
+    """The wanted ``fields`` of a listing item (VARIANT), as a struct."""
     members = F.try_variant_get(elem, "$", "map<string,variant>")
     extra = F.map_filter(members, lambda k, v: ~k.isin(*RECORD_FIELDS))
-    return F.struct(*fields, F.when(F.size(extra) > 0, F.to_json(extra)).alias("extra_json"))
+    return F.struct(*[F.when(F.size(extra) > 0, F.to_json(extra)).alias(name) if name == "extra_json"
+                      else F.try_variant_get(elem, f"$.{name}", "string").alias(name) for name in fields])
 
 
 def _json_integer(v):
@@ -41,14 +44,14 @@ def _json_integer(v):
     return F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, fields=ITEM_FIELDS) -> DataFrame:
     """Add the parsed envelope and a status to each listing page row.
 
     status, first that applies: http_error (not 200), bad_json (no JSON
     object), empty (article_count 0 or no item member), malformed (page 1
     without max_page), ok.  ``usable`` pages are 200, a JSON object,
     article_count not 0 and an item array; ``items`` is that array, each
-    item a struct of the record fields and ``extra_json``.
+    item a struct of ``fields``.
     """
     env = parse_json_object(F.col("body"), PAGE_SCHEMA)
     parsed = pages.withColumn("_env", env)
@@ -56,7 +59,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     is_obj = e.isNotNull()
     article_count = _json_integer(e["article_count"])
     raw_items = F.try_variant_get(e["item"], "$", "array<variant>")
-    items = F.transform(raw_items, record_struct)
+    items = F.transform(raw_items, lambda item: record_struct(item, fields))
     ok_http = F.col("http_status") == 200
     empty = F.coalesce(article_count == 0, F.lit(False)) | e["item"].isNull()
     status = (F.when(~ok_http, F.lit("http_error"))
@@ -71,7 +74,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             .withColumn("max_page", _json_integer(e["max_page"]).try_cast("int"))
             .withColumn("has_max_page", F.coalesce(is_obj & e["max_page"].isNotNull(), F.lit(False)))
             .withColumn("items", items)
-            .withColumn("n_items", F.when(items.isNotNull(), F.size(items)))
+            .withColumn("n_items", F.when(raw_items.isNotNull(), F.size(raw_items)))
             .withColumn("usable", F.coalesce(usable, F.lit(False)))
             .drop("_env"))
 
@@ -82,44 +85,46 @@ def listing_page_scan(listing_pages: DataFrame) -> DataFrame:
         "page_key", "run_id", "page", "status", "article_count", "max_page", "n_items")
 
 
-def latest_page_copies(listing_pages: DataFrame) -> DataFrame:
-    """One row per (run_id, page): the copy with the greatest fetched_at, then page_key."""
-    return latest_by(listing_pages, ["run_id", "page"], ["fetched_at", "page_key"],
-                     ["page_key", "category", "fetched_at", "http_status", "body"])
+def latest_parsed_pages(listing_pages: DataFrame, fields=ITEM_FIELDS) -> DataFrame:
+    """One row per (run_id, page), parsed: the copy with the greatest fetched_at, then page_key.
+
+    Copies are parsed where they are read, so the wanted fields are shuffled
+    and the raw bodies are not.
+    """
+    return latest_by(parse_pages(listing_pages, fields), ["run_id", "page"], ["fetched_at", "page_key"],
+                     ["page_key", "category", "fetched_at", "status", "usable", "has_max_page", "max_page", "n_items",
+                      "items"])
 
 
-def explode_items(parsed_pages: DataFrame) -> DataFrame:
+def explode_items(parsed_pages: DataFrame, fields=ITEM_FIELDS) -> DataFrame:
     """One row per item of each usable page, with its 0-based position ``pos``."""
     usable = parsed_pages.filter("usable")
     exploded = usable.select("*", F.posexplode("items").alias("pos", "_elem"))
     return exploded.select(
         "run_id", "category", "page", F.col("pos").cast("int").alias("pos"), "page_key", "fetched_at",
-        *[F.col("_elem")[c].alias(c) for c in (*RECORD_FIELDS, "extra_json")])
-
-
-def parsed_listing(listing_pages: DataFrame) -> DataFrame:
-    """The latest copy of every listing page, parsed once and staged as Parquet.
-
-    Discovery reads the parsed pages in several branches (pruning against
-    the store, stop pages, numbering, run summaries); staging them means the
-    raw JSON bodies are de-duplicated and parsed once per job, and a lost
-    executor re-reads the staged files instead of re-parsing.  The raw body
-    is not kept.
-    """
-    return stage(parse_pages(latest_page_copies(listing_pages)).drop("body"), "listing_parsed")
+        *[F.col("_elem")[c].alias(c) for c in fields])
 
 
-def usable_items(listing_pages: DataFrame) -> DataFrame:
-    """Items of the latest copy of every usable page, repeats kept."""
-    return explode_items(parsed_listing(listing_pages))
+def listed_items(listing_pages: DataFrame, fields: list[str]) -> DataFrame:
+    """Items of the latest copy of every usable page with the wanted ``fields``, repeats kept."""
+    return explode_items(latest_parsed_pages(listing_pages, fields), fields)
 
 
 def listing_flatten(listing_pages: DataFrame) -> DataFrame:
     """Items of every usable page in page order, the envelope dropped."""
-    return usable_items(listing_pages).select(
+    return listed_items(listing_pages, ["article_no", "update_time", "category_id"]).select(
         "run_id", "category", "page", "pos", "article_no", "update_time", "category_id")
 
 
+def marked_listing(listing_pages: DataFrame, stored_metadata: DataFrame, stored_content: DataFrame) -> DataFrame:
+    """Run, page, position and number of every listed item, and whether it is new.
+
+    Several branches read the items, so they are staged once.
+    """
+    items = listed_items(listing_pages, ["article_no"]).select("run_id", "page", "pos", "article_no")
+    return mark_new(stage(items, "listed_items"), stored_metadata, stored_content)
+
+
 def mark_new(items: DataFrame, stored_metadata: DataFrame, stored_content: DataFrame) -> DataFrame:
     """Add ``is_new``: the item's article is not stored in both store tables.
 
@@ -136,8 +141,7 @@ def mark_new(items: DataFrame, stored_metadata: DataFrame, stored_content: DataF
 
 def new_articles(listing_pages: DataFrame, stored_metadata: DataFrame, stored_content: DataFrame) -> DataFrame:
     """Listed items whose article is not stored in both tables, repeats kept."""
-    items = mark_new(listing_flatten(listing_pages), stored_metadata, stored_content)
-    return items.filter("is_new").select("run_id", "page", "pos", "article_no")
+    return marked_listing(listing_pages, stored_metadata, stored_content).filter("is_new").select("run_id", "page", "pos", "article_no")
 
 
 def stop_pages(marked_items: DataFrame) -> DataFrame:
@@ -156,13 +160,17 @@ def apply_cutoff(marked_items: DataFrame) -> DataFrame:
 def incremental_cutoff(listing_pages: DataFrame, stored_metadata: DataFrame,
                        stored_content: DataFrame) -> DataFrame:
     """Per run, new items up to and including the first page holding a stored article."""
-    marked = mark_new(listing_flatten(listing_pages), stored_metadata, stored_content)
+    marked = marked_listing(listing_pages, stored_metadata, stored_content)
     return apply_cutoff(marked).select("run_id", "page", "pos", "article_no", "stop_page")
 
 
 def page_overlap(listing_pages: DataFrame, stored_metadata: DataFrame, stored_content: DataFrame) -> DataFrame:
     """Per run, the distinct stored articles on the page that stopped the crawl."""
-    marked = mark_new(listing_flatten(listing_pages), stored_metadata, stored_content)
+    return stop_page_articles(marked_listing(listing_pages, stored_metadata, stored_content))
+
+
+def stop_page_articles(marked: DataFrame) -> DataFrame:
+    """The stored ones among marked items that stand on their run's stop page."""
     stops = stop_pages(marked)
     stored = marked.filter(~F.col("is_new")).select("run_id", "page", "article_no")
     return (stored.join(stops, "run_id")
@@ -213,7 +221,8 @@ def accepted_run_items(listing_pages: DataFrame, categories: DataFrame) -> DataF
     Returns the items (latest copy per page, usable pages only) plus the
     run's ``max_page`` from page 1.
     """
-    pages = parsed_listing(listing_pages)
+    # Staged, as discovery reads the parsed pages in several branches: they are parsed once.
+    pages = stage(latest_parsed_pages(listing_pages), "listing_parsed")
     dim = categories.select("category")
     first = (pages.filter((F.col("page") == 1) & F.col("usable") & F.col("has_max_page"))
              .join(dim, "category", "left_semi")
@@ -264,7 +273,7 @@ def listing_page_urls(listing_pages: DataFrame, categories: DataFrame) -> DataFr
 
 def duplicate_listing_items(listing_pages: DataFrame) -> DataFrame:
     """Articles listed at least twice within one run, with the sorted pages holding them."""
-    items = listing_flatten(listing_pages).filter(F.col("article_no").isNotNull())
+    items = listed_items(listing_pages, ["article_no"]).filter(F.col("article_no").isNotNull())
     return (items.groupBy("run_id", "article_no")
             .agg(F.count(F.lit(1)).alias("n_listed"), F.sort_array(F.collect_set("page")).alias("pages"))
             .filter(F.col("n_listed") >= 2))

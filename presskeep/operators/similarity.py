@@ -104,3 +104,16 @@ def near_duplicate_headlines(stored_content: DataFrame) -> DataFrame:
     pairs = across.unionByName(same)
     return pairs.select(F.least("x", "y").alias("article_no_a"), F.greatest("x", "y").alias("article_no_b"),
                         F.col("similarity").cast("double").alias("similarity"))
+
+
+def identical_headline_groups(stored_content: DataFrame) -> DataFrame:
+    """Stored articles that share all their headline words with others, one row each.
+
+    ``group_id`` is the least article number of the group and ``size`` its
+    number of articles, so the result grows with the articles, not with
+    their pairs.
+    """
+    arts = headline_words(stored_content).select("article_no", "set_key")
+    groups = (arts.groupBy("set_key").agg(F.min("article_no").alias("group_id"), F.count(F.lit(1)).alias("size"))
+              .filter(F.col("size") >= 2))
+    return arts.join(groups, "set_key").select("article_no", "group_id", "size")

@@ -64,17 +64,21 @@ def metadata_cast(snapshot_items: DataFrame) -> DataFrame:
         (cid.isNotNull() & upd.isNotNull()).alias("valid"))
 
 
-def metadata_merge(snapshot_items: DataFrame) -> DataFrame:
-    """One record per article across all runs; a later run replaces an earlier one.
+def merged_records(snapshot_items: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of one record per article across all runs; a later run replaces an earlier one.
 
     Runs are ordered by the time text after the first '_' of run_id, then
     run_id.  The pinned article listed by every run is reduced map-side.
     """
     records = load_snapshot(snapshot_items)
     order = F.struct(run_time_text(F.col("run_id")), F.col("run_id"))
-    last = F.max_by(F.struct("run_id", "category", "update_time", "short_title", "movie"), order)
-    return (records.groupBy("article_no").agg(last.alias("_r"))
-            .select("article_no", "_r.run_id", "_r.category", "_r.update_time", "_r.short_title", "_r.movie"))
+    return (records.groupBy("article_no").agg(F.max_by(F.struct(*columns), order).alias("_r"))
+            .select("article_no", "_r.*"))
+
+
+def metadata_merge(snapshot_items: DataFrame) -> DataFrame:
+    """All snapshots merged into one record per article (see :func:`merged_records`)."""
+    return merged_records(snapshot_items, ["run_id", "category", "update_time", "short_title", "movie"])
 
 
 def article_revision_history(snapshot_items: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presskeep.functions.text import iso_instant, parse_long
-from presskeep.operators.extract import ARTICLE_COLUMNS
-from presskeep.operators.ingest import STORE_ARTICLES_COLUMNS
+from presskeep.operators.extract import ARTICLE_COLUMNS, page_extracts
+from presskeep.operators.ingest import METADATA_TEXT_COLUMNS
+from presskeep.operators.snapshot import merged_records
 
 
 def _without_stored_at(df: DataFrame) -> list[str]:
@@ -166,12 +167,55 @@ def daily_category_counts(stored_metadata: DataFrame, stored_content: DataFrame)
     return arts.groupBy("category_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def table_upsert_result(stored_content: DataFrame, batch: DataFrame) -> DataFrame:
-    """Content table after upserting ``batch``, with source 'new' or 'old' per row."""
-    new_rows = batch.select("article_no", *ARTICLE_COLUMNS, F.lit("new").alias("source"))
-    old_rows = (stored_content.join(batch.select("article_no"), "article_no", "left_anti")
-                .select("article_no", *ARTICLE_COLUMNS, F.lit("old").alias("source")))
-    return old_rows.unionByName(new_rows)
+def trending_words(stored_metadata: DataFrame, stored_content: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` headline words that gained most articles in each week over the week before.
 
-
-__all__ = ["STORE_ARTICLES_COLUMNS"]
+    A week starts on Monday, by the publication date in its own offset.
+    Every word counts once per article, for its week and, as the figure to
+    compare with, for the week after; one aggregate then holds both counts.
+    """
+    arts = (stored_content.filter(F.col("headline").isNotNull() & iso_instant(F.col("date_published")).isNotNull())
+            .join(stored_metadata.select("article_no"), "article_no", "left_semi"))
+    week = F.date_trunc("week", F.to_date(F.substring("date_published", 1, 10))).cast("date")
+    words = F.array_distinct(F.split(F.lower("headline"), r"[^\p{L}\p{Nd}]+"))
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    counted = (arts.select(week.alias("week"), F.explode(words).alias("word")).filter(F.col("word") != "")
+               .select("word", F.explode(F.array(
+                   F.struct(F.col("week"), one.alias("n"), none.alias("n_before")),
+                   F.struct(F.date_add("week", 7).alias("week"), none.alias("n"), one.alias("n_before")))).alias("c"))
+               .groupBy("c.week", "word").agg(F.sum("c.n").alias("n"), F.sum("c.n_before").alias("n_before")))
+    best = Window.partitionBy("week").orderBy((F.col("n") - F.col("n_before")).desc(), "word")
+    return (counted.filter(F.col("n") > F.col("n_before"))
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("week", "rank", "word", "n", "n_before"))
+
+
+def missing_halves(stored_metadata: DataFrame, stored_content: DataFrame, snapshot_items: DataFrame,
+                   article_html: DataFrame) -> DataFrame:
+    """Articles in one store table only, with the half they lack where it can be made.
+
+    ``missing`` names the absent half.  ``content`` is taken from the
+    article's latest usable page of any category, ``metadata`` from its
+    merged snapshot record.  ``status`` is 'repaired', or why not: no_html,
+    no_article or bad_article for content, not_listed or bad_metadata for
+    metadata.
+    """
+    half = half_stored_articles(stored_metadata, stored_content)
+    pages = (page_extracts(article_html).filter("usable")
+             .select("article_no", "fetched_at", "fetch_id",
+                     F.struct(*[F.col("x.article")[c].alias(c) for c in ("status", *ARTICLE_COLUMNS)]).alias("article"))
+             .groupBy("article_no").agg(F.max_by("article", F.struct("fetched_at", "fetch_id")).alias("content")))
+    records = merged_records(snapshot_items, ["category_id", "update_time", *METADATA_TEXT_COLUMNS])
+    typed = records.select("article_no", F.struct(
+        parse_long(F.col("category_id")).alias("category_id"), parse_long(F.col("update_time")).alias("update_time"),
+        *METADATA_TEXT_COLUMNS).alias("metadata"))
+    content_status = (F.when(F.col("content").isNull(), F.lit("no_html"))
+                      .when(F.col("content.status") != "ok", F.col("content.status")).otherwise(F.lit("repaired")))
+    metadata_status = (F.when(F.col("metadata").isNull(), F.lit("not_listed"))
+                       .when(F.col("metadata.category_id").isNull() | F.col("metadata.update_time").isNull(),
+                             F.lit("bad_metadata")).otherwise(F.lit("repaired")))
+    lacks_content = (half.filter("in_metadata").join(pages, "article_no", "left")
+                     .select("article_no", F.lit("content").alias("missing"), content_status.alias("status"), "content"))
+    lacks_metadata = (half.filter("NOT in_metadata").join(typed, "article_no", "left")
+                      .select("article_no", F.lit("metadata").alias("missing"), metadata_status.alias("status"), "metadata"))
+    return lacks_content.unionByName(lacks_metadata, allowMissingColumns=True)

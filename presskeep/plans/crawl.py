@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from presskeep.functions.text import fill_template, page_number_text
 from presskeep.operators import fetch
 from presskeep.operators.common import stage
-from presskeep.operators.listing import accepted_run_items, mark_new, stop_pages
+from presskeep.operators.listing import explode_items, latest_parsed_pages, mark_new, stop_pages
 
 # HTTP status written for a request that got no response at all.
 NO_RESPONSE = 0
@@ -35,36 +35,52 @@ CRAWLED_PAGES_SCHEMA = (
 )
 
 
-def _fetch_wave(requests: DataFrame, output: str, pause_seconds: float, transport) -> None:
-    """Fetch the requests once and append them to the listing table at ``output``."""
-    fetched = fetch.fetch_pages(requests, pause_seconds, transport)
-    (fetched.select(F.xxhash64("run_id", "page", "fetched_at").alias("page_key"), "run_id", "category", "page",
-                    "url", "fetched_at", F.coalesce("http_status", F.lit(NO_RESPONSE)).alias("http_status"),
-                    "body", "error")
-     .write.mode("append").parquet(output))
-
-
-def next_requests(pages: DataFrame, runs: DataFrame, categories: DataFrame, stored_metadata: DataFrame,
-                  stored_content: DataFrame, wave: int) -> DataFrame:
-    """The next wave's requests (run_id, category, page, url) of the runs still going."""
-    items, _, first = accepted_run_items(pages, categories)
-    stops = stop_pages(mark_new(items, stored_metadata, stored_content))
-    last = pages.groupBy("run_id").agg(F.max("page").alias("last_page"))
-    state = first.join(stops, "run_id", "left").join(last, "run_id")
-    target = F.when(F.col("stop_page").isNull(), F.col("run_max_page")).otherwise(
-        F.least(F.col("run_max_page"), (F.ceil(F.col("stop_page") / F.lit(wave)) * wave).cast("int")))
-    end = F.least(target, (F.ceil((F.col("last_page") + 1) / F.lit(wave)) * wave).cast("int"))
-    going = (state.withColumn("_end", end)
-             .filter(F.col("last_page") < F.col("_end"))
-             .select("run_id", F.explode(F.sequence(F.col("last_page") + 1, F.col("_end"))).alias("page")))
-    return going.join(runs, "run_id").select(
-        "run_id", "category", "page",
-        fill_template(F.col("listing_url"), F.col("category_id"), page_number_text(F.col("page"))).alias("url"))
+def _with_urls(requests: DataFrame) -> DataFrame:
+    url = fill_template(F.col("listing_url"), F.col("category_id"), page_number_text(F.col("page")))
+    return requests.select("run_id", "category", "page", url.alias("url"))
+
+
+def _fetch_wave(requests: DataFrame, output: str, *fetching) -> DataFrame:
+    """Fetch the requests once, append them to the listing table at ``output`` and return them."""
+    fetched = fetch.fetch_pages(_with_urls(requests), *fetching)
+    wave = stage(fetched.select(
+        F.xxhash64("run_id", "page", "fetched_at").alias("page_key"), "run_id", "category", "page", "url", "fetched_at",
+        F.coalesce("http_status", F.lit(NO_RESPONSE)).alias("http_status"), "body", "error"), "crawl_wave")
+    wave.write.mode("append").parquet(output)
+    return wave
+
+
+def advance_runs(runs: DataFrame, pages: DataFrame, stored_metadata: DataFrame, stored_content: DataFrame,
+                 wave: int) -> DataFrame:
+    """The runs that go on after a wave's ``pages``, each with the ``last_page`` it has asked for and ``next_end``.
+
+    Only the new pages are parsed: a run keeps the ``max_page`` that its first
+    page gave and the ``stop_page`` it has met.  A run whose first page is
+    unusable or gives no ``max_page`` ends there.
+    """
+    parsed = stage(latest_parsed_pages(pages, ["article_no"]), "crawl_parsed")
+    first = parsed.filter((F.col("page") == 1) & F.col("usable") & F.col("has_max_page")).select(
+        "run_id", F.col("max_page").alias("_given"))
+    stops = (stop_pages(mark_new(explode_items(parsed, ["article_no"]), stored_metadata, stored_content))
+             .withColumnRenamed("stop_page", "_stop"))
+    stop = F.coalesce("stop_page", "_stop")
+    asked = F.col("next_end")
+    # The first request is page 1 alone; the rest of its wave follows, even if page 1 holds a stored article.
+    end = F.ceil((asked + 1) / F.lit(wave)) * wave
+    end = F.least(end, F.ceil(F.col("stop_page") / F.lit(wave)) * wave)
+    return (runs.join(first, "run_id", "left").join(stops, "run_id", "left")
+            .withColumn("max_page", F.coalesce("max_page", "_given"))
+            .withColumn("stop_page", stop)
+            .withColumn("last_page", asked)
+            .withColumn("next_end", F.least(end.cast("int"), F.col("max_page")))
+            .filter(F.col("max_page").isNotNull() & (F.col("next_end") > F.col("last_page")))
+            .drop("_given", "_stop"))
 
 
 def crawl_listings(spark: SparkSession, categories: DataFrame, stored_metadata: DataFrame,
                    stored_content: DataFrame, output: str, wave: int = 3, pause_seconds: float = 5.0,
-                   transport: fetch.PageTransport | None = None, run_time: str | None = None) -> DataFrame:
+                   transport: fetch.Transport | None = None, mirror: DataFrame | None = None,
+                   run_time: str | None = None) -> DataFrame:
     """Crawl every active category once; append its pages to ``output`` and return them.
 
     Run ids are ``<category>_<run_time>`` (default: now, UTC, ISO seconds).
@@ -73,17 +89,13 @@ def crawl_listings(spark: SparkSession, categories: DataFrame, stored_metadata:
     """
     run_time = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
     runs = stage(categories.filter(F.col("active")).select(
-        F.concat(F.col("category"), F.lit("_"), F.lit(run_time)).alias("run_id"),
-        "category", "category_id", "listing_url"), "crawl_runs")
-    requests = runs.select("run_id", "category", F.lit(1).alias("page"),
-                           fill_template(F.col("listing_url"), F.col("category_id"),
-                                         page_number_text(F.lit(1))).alias("url"))
+        F.concat(F.col("category"), F.lit("_"), F.lit(run_time)).alias("run_id"), "category", "category_id", "listing_url",
+        F.lit(None).cast("int").alias("max_page"), F.lit(None).cast("int").alias("stop_page"), F.lit(0).alias("last_page"), F.lit(1).alias("next_end")), "crawl_runs")
+    started = runs.select("run_id")
     # An empty table first, so the output exists even when nothing is requested.
     spark.createDataFrame([], CRAWLED_PAGES_SCHEMA).write.mode("append").parquet(output)
-    while not requests.isEmpty():
-        _fetch_wave(requests, output, pause_seconds, transport)
-        pages = spark.read.schema(CRAWLED_PAGES_SCHEMA).parquet(output).join(
-            runs.select("run_id"), "run_id", "left_semi")
-        requests = stage(next_requests(pages, runs, categories, stored_metadata, stored_content, wave),
-                         "crawl_requests")
-    return spark.read.schema(CRAWLED_PAGES_SCHEMA).parquet(output).join(runs.select("run_id"), "run_id", "left_semi")
+    while not runs.isEmpty():
+        requests = runs.withColumn("page", F.explode(F.sequence(F.col("last_page") + 1, F.col("next_end"))))
+        pages = _fetch_wave(requests, output, pause_seconds, transport, mirror)
+        runs = stage(advance_runs(runs, pages, stored_metadata, stored_content, wave), "crawl_runs")
+    return spark.read.schema(CRAWLED_PAGES_SCHEMA).parquet(output).join(started, "run_id", "left_semi")

@@ -8,10 +8,13 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presskeep.operators import assets, extract, ingest, listing, snapshot, store
+from presskeep.operators.common import stage
 from presskeep.plans import discovery
 from presskeep.session import new_work_dir
 from presskeep.sources.store import ArchiveStore
@@ -74,15 +77,16 @@ def listing_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discover_new_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each run's snapshot: its new items up to the stop page."""
+    """Each run's snapshot, written and returned: its new items up to the stop page."""
     a = Archive(spark, tables_dir)
-    return discovery.discover_new_articles(a.listing_pages, a.categories, a.stored_metadata, a.stored_content)
+    return discovery.run_discovery(a.listing_pages, a.categories, a.stored_metadata, a.stored_content,
+                                   new_work_dir(spark, "discovery"))
 
 
 def full_listing_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legacy full crawl: every item of every usable page of accepted runs."""
+    """Legacy full crawl: every item of every usable page of accepted runs, written as snapshots."""
     a = Archive(spark, tables_dir)
-    return listing.snapshot_columns(listing.full_listing_crawl(a.listing_pages, a.categories))
+    return discovery.run_full_crawl(a.listing_pages, a.categories, new_work_dir(spark, "full_crawl"))
 
 
 def discovery_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +209,7 @@ def ingest_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_status_counts(a.snapshot_items, a.article_html)
 
 
-def _store_from_tables(spark: SparkSession, a: Archive) -> ArchiveStore:
+def store_from_tables(spark: SparkSession, a: Archive) -> ArchiveStore:
     """A new versioned store whose first version holds the given store tables."""
     st = ArchiveStore(spark, new_work_dir(spark, "store"))
     st.commit(a.stored_metadata, a.stored_content)
@@ -213,16 +217,17 @@ def _store_from_tables(spark: SparkSession, a: Archive) -> ArchiveStore:
 
 
 def ingest_into_store(spark: SparkSession, a: Archive, st: ArchiveStore, work: str) -> DataFrame:
-    """Classify snapshot records, write rejects, upsert the accepted batch; return the batch."""
+    """Classify snapshot records, write rejects and outcome counts, upsert the accepted batch; return the batch."""
     # Classified once (pages parsed once), then split into rejects and the batch.
     classified = ingest.classified_snapshot(a.snapshot_items, a.article_html)
     classified.write.mode("overwrite").parquet(f"{work}/classified")
     classified = spark.read.parquet(f"{work}/classified")
     classified.filter(F.col("status") != "accepted").select("run_id", "article_no", "category", "status") \
         .write.mode("overwrite").parquet(f"{work}/rejects")
+    classified.groupBy("status").count().write.mode("overwrite").parquet(f"{work}/outcome_counts")
     ingest.store_batch(classified).write.mode("overwrite").parquet(f"{work}/batch")
     batch = spark.read.parquet(f"{work}/batch")
-    stored_at = F.current_timestamp()
+    stored_at = F.lit(datetime.now(timezone.utc))
     st.upsert(batch.withColumn("stored_at", stored_at), batch.withColumn("stored_at", stored_at))
     return batch
 
@@ -230,7 +235,7 @@ def ingest_into_store(spark: SparkSession, a: Archive, st: ArchiveStore, work: s
 def store_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest listed articles into a new store version; returns the accepted rows."""
     a = Archive(spark, tables_dir)
-    st = _store_from_tables(spark, a)
+    st = store_from_tables(spark, a)
     batch = ingest_into_store(spark, a, st, new_work_dir(spark, "ingest"))
     return batch.select(*ingest.STORE_ARTICLES_COLUMNS)
 
@@ -238,7 +243,7 @@ def store_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The content table after upserting the accepted batch, each row marked new or old."""
     a = Archive(spark, tables_dir)
-    st = _store_from_tables(spark, a)
+    st = store_from_tables(spark, a)
     batch = ingest_into_store(spark, a, st, new_work_dir(spark, "ingest"))
     ids = batch.select("article_no", F.lit("new").alias("source"))
     return (st.content().join(ids, "article_no", "left")
@@ -249,7 +254,7 @@ def table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recreate_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop and recreate both store tables empty; report their row counts."""
     a = Archive(spark, tables_dir)
-    st = _store_from_tables(spark, a)
+    st = store_from_tables(spark, a)
     st.create(reset=True)
     counts = [(name, st.table(name).count()) for name in ("stored_metadata", "stored_content")]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
@@ -328,6 +333,30 @@ def daily_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.daily_category_counts(a.stored_metadata, a.stored_content)
 
 
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten headline words that gained most articles in each week."""
+    a = Archive(spark, tables_dir)
+    return store.trending_words(a.stored_metadata, a.stored_content)
+
+
+def repair_half_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete articles that are in only one store table; return each with its outcome.
+
+    The halves made from saved pages and snapshots are added to the store as
+    one version; the halves that were there stay as they are.
+    """
+    a = Archive(spark, tables_dir)
+    st = store_from_tables(spark, a)
+    halves = stage(store.missing_halves(a.stored_metadata, a.stored_content, a.snapshot_items, a.article_html), "repair")
+    repaired = halves.filter(F.col("status") == "repaired").withColumn("stored_at", F.lit(datetime.now(timezone.utc)))
+    st.upsert(repaired.filter(F.col("missing") == "metadata").select("article_no", "metadata.*", "stored_at"),
+              repaired.filter(F.col("missing") == "content").select("article_no", "content.*", "stored_at"))
+    complete = (st.metadata().select("article_no", "category_id", "update_time")
+                .join(st.content().select("article_no", "headline", "text"), "article_no"))
+    return (halves.select("article_no", "missing", "status").join(complete, "article_no", "left")
+            .select("article_no", "missing", "status", "category_id", "update_time", "headline", "text"))
+
+
 # --- assets and downloads --------------------------------------------------
 
 def html_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,30 +388,6 @@ def pending_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assets.pending_bundles(a.snapshot_items, a.categories, a.asset_files)
 
 
-def legacy_content_download(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legacy bundle download plan with URLs."""
-    a = Archive(spark, tables_dir)
-    return assets.legacy_content_download(a.snapshot_items, a.categories, a.asset_files)
-
-
-def download_article_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HTML page download plan (fetch or exists)."""
-    a = Archive(spark, tables_dir)
-    return assets.download_article_pages(a.snapshot_items, a.categories, a.asset_files)
-
-
-def download_article_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lead image download plan."""
-    a = Archive(spark, tables_dir)
-    return assets.download_article_images(a.snapshot_items, a.article_html, a.asset_files)
-
-
-def download_article_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Video download plan."""
-    a = Archive(spark, tables_dir)
-    return assets.download_article_videos(a.snapshot_items, a.asset_files)
-
-
 def asset_path_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Destinations shared by several URLs."""
     return assets.asset_path_collisions(Archive(spark, tables_dir).asset_ledger)
@@ -409,6 +414,11 @@ def download_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assets.download_run_report(Archive(spark, tables_dir).asset_ledger)
 
 
+def failed_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles whose download failed, one row per run and kind."""
+    return assets.failed_downloads(Archive(spark, tables_dir).asset_ledger)
+
+
 def host_download_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily download load per remote host."""
     return assets.host_download_volume(Archive(spark, tables_dir).asset_ledger)
@@ -446,6 +456,12 @@ def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return streaming_jobs.incremental_ingest_stream_job(spark, tables_dir)
 
 
+def incremental_ingest_stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listed articles that the continuous ingest could not store, with the reason."""
+    from presskeep.streaming import jobs as streaming_jobs
+    return streaming_jobs.incremental_ingest_stream_rejects_job(spark, tables_dir)
+
+
 # --- analytics -------------------------------------------------------------
 
 def approx_daily_listed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -473,6 +489,12 @@ def near_duplicate_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.near_duplicate_headlines(Archive(spark, tables_dir).stored_content)
 
 
+def identical_headline_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of stored articles with the same headline words, one row per article."""
+    from presskeep.operators import similarity
+    return similarity.identical_headline_groups(Archive(spark, tables_dir).stored_content)
+
+
 def shared_asset_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored articles grouped by shared image or video URLs."""
     from presskeep.operators import graph
@@ -487,49 +509,3 @@ def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from presskeep.operators import classify
     a = Archive(spark, tables_dir)
     return classify.category_classifier(a.stored_metadata, a.stored_content)
-
-
-# --- fetching ----------------------------------------------------------------
-
-# Pause between two requests to one host when the archive fetches on its own.
-FETCH_PAUSE_SECONDS = 5.0
-
-
-def download(plan: DataFrame, dest_root: str, ledger_path: str, run_id: str,
-             pause_seconds: float = FETCH_PAUSE_SECONDS, transport=None) -> DataFrame:
-    """Fetch the plan's rows to ``dest_root`` and append their attempts to the ledger; return them."""
-    from presskeep.operators import fetch
-    attempts = fetch.fetch_assets(fetch.fetch_rows_of(plan), dest_root, run_id, pause_seconds, transport)
-    return fetch.record_attempts(attempts, ledger_path)
-
-
-def listing_crawl(spark: SparkSession, tables_dir: str, pause_seconds: float = 0.1, transport=None) -> DataFrame:
-    """Crawl every active category's listing in waves of three pages; return the pages fetched.
-
-    Articles stored in both store tables stop a run after the wave that
-    reaches them.  Pages go to a fresh folder in the shared checkpoint
-    folder.  As with ``asset_fetch`` the default pause here is short because
-    the job is also run offline as a check; a production crawl keeps
-    ``FETCH_PAUSE_SECONDS``.
-    """
-    from presskeep.plans import crawl
-    a = Archive(spark, tables_dir)
-    return crawl.crawl_listings(spark, a.categories, a.stored_metadata, a.stored_content,
-                                new_work_dir(spark, "listing_crawl"), wave=WAVE_SIZE,
-                                pause_seconds=pause_seconds, transport=transport)
-
-
-def asset_fetch(spark: SparkSession, tables_dir: str, pause_seconds: float = 0.1, transport=None) -> DataFrame:
-    """Retry the downloads the ledger says failed or whose files are gone; return the new attempts.
-
-    Files go under a fresh folder in the shared checkpoint folder, attempts
-    to a ledger folder beside it.  The default pause here is short because
-    the job is also run offline as a check; a production crawl keeps
-    ``FETCH_PAUSE_SECONDS``.
-    """
-    from datetime import datetime, timezone
-    a = Archive(spark, tables_dir)
-    plan = assets.refetch_plan(a.asset_ledger, a.asset_files)
-    work = new_work_dir(spark, "fetch")
-    run_id = "fetch_" + datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
-    return download(plan, f"{work}/files", f"{work}/ledger", run_id, pause_seconds, transport)

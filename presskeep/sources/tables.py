@@ -8,6 +8,11 @@
 * ``stored_content``  -- store table of extracted content, key ``article_no``.
 * ``asset_ledger``    -- one row per download attempt.
 * ``asset_files``     -- listing of the files under the archive roots.
+* ``listing_mirror``  -- what the listing endpoint answers, one row per URL.
+* ``asset_mirror``    -- what the page, image and video hosts answer, one row per URL.
+
+Jobs over a tables folder crawl and download from its two mirrors; the
+operators and :func:`presskeep.plans.archiving.download` use the network.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ ARCHIVE_TABLES = (
     "stored_content",
     "asset_ledger",
     "asset_files",
+    "listing_mirror",
+    "asset_mirror",
 )
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 ARCHIVE_TABLES = ("categories", "listing_pages", "snapshot_items", "article_html", "stored_metadata",
-                  "stored_content", "asset_ledger", "asset_files")
+                  "stored_content", "asset_ledger", "asset_files", "listing_mirror", "asset_mirror")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

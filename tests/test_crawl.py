@@ -6,6 +6,7 @@ transport answers the requests, so nothing leaves the process.
 
 from __future__ import annotations
 
+import io
 import json
 from datetime import datetime
 
@@ -29,10 +30,11 @@ SITE = {
 }
 
 
-def site_transport(url: str) -> tuple[int, bytes]:
+def site_transport(url: str) -> tuple[int, io.BytesIO]:
     if url not in SITE:
         raise OSError(f"unknown host for {url}")
-    return SITE[url]
+    status, body = SITE[url]
+    return status, io.BytesIO(body)
 
 
 def _tables(spark):
@@ -103,7 +105,7 @@ def test_waves_request_what_the_formula_says_and_keep_what_the_cutoff_keeps(spar
     content = spark.createDataFrame([("stored",)], "article_no string")
     wave = 2
     pages = crawl.crawl_listings(spark, cats, meta, content, str(tmp_path / "listing"), wave=wave,
-                                 pause_seconds=0.0, transport=lambda url: served[url],
+                                 pause_seconds=0.0, transport=lambda url: (served[url][0], io.BytesIO(served[url][1])),
                                  run_time="2024-05-01T00:00:00").drop("error")
     requested = {}
     for r in pages.collect():

@@ -6,9 +6,12 @@ process.
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 
-from presskeep.plans import jobs
+from presskeep.operators import assets
+from presskeep.plans import archiving
 
 PLAN = "kind string, category string, article_no string, url string, dst_path string"
 
@@ -20,10 +23,10 @@ FILES = {
 }
 
 
-def fake_transport(url: str) -> bytes:
+def fake_transport(url: str) -> tuple[int, io.BytesIO]:
     if url not in FILES:
-        raise OSError(f"HTTP 404 for {url}")
-    return FILES[url]
+        return 404, io.BytesIO(b"not here")
+    return 200, io.BytesIO(FILES[url])
 
 
 def _plan(spark):
@@ -36,33 +39,37 @@ def _plan(spark):
     return spark.createDataFrame(rows, PLAN)
 
 
-def _ledger(spark, plan, root, ledger, run_id, pause=0.0):
-    got = jobs.download(plan, root, ledger, run_id, pause_seconds=pause, transport=fake_transport)
+def _ledger(plan, root, run_id, pause=0.0):
+    got = archiving.download(plan, root, run_id, pause_seconds=pause, transport=fake_transport)
     return {r.article_no: r for r in got.collect()}
 
 
 def test_files_written_failures_recorded_and_reruns_skip(spark, tmp_path):
-    root, ledger = str(tmp_path / "files"), str(tmp_path / "ledger")
-    first = _ledger(spark, _plan(spark), root, ledger, "run-1")
+    archive, root = str(tmp_path), str(tmp_path / "files")
+    first = _ledger(_plan(spark), archive, "run-1")
     assert {k: r.status for k, r in first.items()} == {"001": "done", "002": "done", "003": "done", "004": "failed"}
     assert first["004"].error.startswith("OSError") and first["004"].n_bytes is None
-    assert first["002"].n_bytes == 3
+    assert first["002"].n_bytes == 3 and first["002"].sha256 == hashlib.sha256(b"two").hexdigest()
     with open(os.path.join(root, "img/news/2.jpg?w=640"), "rb") as fh:
         assert fh.read() == b"two"
     assert not os.path.exists(os.path.join(root, "img/news/gone.jpg"))
     leftovers = [n for _, _, names in os.walk(root) for n in names if n.startswith(".")]
     assert leftovers == []
 
-    second = _ledger(spark, _plan(spark), root, ledger, "run-2")
+    second = _ledger(_plan(spark), archive, "run-2")
     assert {k: r.status for k, r in second.items()} == {"001": "exists", "002": "exists", "003": "exists",
                                                         "004": "failed"}
-    assert spark.read.parquet(ledger).count() == 8
+    assert spark.read.parquet(f"{archive}/ledger").count() == 8
+    assert [r.dst_path for r in assets.retry_failed_downloads(spark.read.parquet(f"{archive}/ledger")).collect()] == \
+        ["img/news/gone.jpg"]
+    failed = {(r.run_id, r.article_no) for r in spark.read.parquet(f"{archive}/failed").collect()}
+    assert failed == {("run-1", "004"), ("run-2", "004")}
 
 
 def test_requests_to_one_host_are_paced(spark, tmp_path):
     rows = [("image", "news", f"00{i}", "https://img.example.com/a/1.jpg", f"img/news/{i}.jpg") for i in range(3)]
     plan = spark.createDataFrame(rows, PLAN)
-    got = _ledger(spark, plan, str(tmp_path / "files"), str(tmp_path / "ledger"), "run-1", pause=0.3)
+    got = _ledger(plan, str(tmp_path), "run-1", pause=0.3)
     times = sorted(r.attempted_at for r in got.values())
     gaps = [(b - a).total_seconds() for a, b in zip(times, times[1:])]
     assert all(g >= 0.25 for g in gaps), gaps

@@ -53,3 +53,8 @@ def _moved(df) -> str:
 
 def test_page_scan_sorts_and_shuffles_no_html(spark, sf001):
     assert "html#" not in _moved(jobs.html_corpus_scan(spark, sf001))
+
+
+def test_listing_jobs_sort_and_shuffle_no_page_bodies(spark, sf001):
+    assert "body#" not in _moved(jobs.listing_flatten(spark, sf001))
+    assert "body#" not in _moved(jobs.duplicate_listing_items(spark, sf001))
