@@ -37,4 +37,4 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     from presskeep.session import new_work_dir
     path = new_work_dir(df.sparkSession, purpose)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
