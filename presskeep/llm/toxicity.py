@@ -27,8 +27,10 @@ DIMENSIONS = 4
 EPOCHS = 60
 RATE = 0.03
 DECAY = 1e-3
-# A subword counts if its shares of documents in the classes differ by so many standard errors.
+# A subword counts in full if its shares of documents in the classes differ by so many standard errors.
 APART = 6.0
+# Log-odds of every text if nothing could be learned: it is taken for clean.
+UNTAUGHT = -1.0
 FOLDS = 5
 
 
@@ -77,34 +79,37 @@ def subword_shares(documents: DataFrame, text: str, keep: list[str]) -> DataFram
             .mapInArrow(count, f"{kinds}, buckets array<int>, shares array<float>"))
 
 
-def telling_subwords(met: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Which buckets' shares of documents differ between the classes beyond chance.
+def subword_trust(met: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """From 0 to 1, how surely each bucket's shares of documents differ between the classes.
 
-    ``met`` counts the documents of each class (rows) that have a bucket.
+    ``met`` counts the documents of each class (rows) that have a bucket.  A
+    difference of one standard error is what chance gives; from there trust
+    grows gradually, so with few labels the best subwords still teach.
     """
     n, total = classes.sum(), met.sum(axis=0)
     apart = met[1] / classes[1] - met[0] / classes[0]
     chance = np.sqrt((total + 1) / n * (1 - total / (n + 1)) * (1 / classes[0] + 1 / classes[1]))
-    return (np.abs(apart) >= APART * chance) & (total >= 3)
+    return np.clip((np.abs(apart) / chance - 1) / (APART - 1), 0, 1) ** 3
 
 
-def train(rows: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray,
+def train(rows: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, trust: np.ndarray,
           seed: int = 7) -> tuple[np.ndarray, float]:
     """Fit embeddings and softmax; return what each bucket adds to the log-odds, and the offset.
 
     Adam over the whole sample, with the classes weighing the same whatever
-    their numbers, so that a score of one half separates them.
+    their numbers, so that a score of one half separates them.  A bucket
+    weighs as much as its ``trust``.
     """
     values = np.zeros(BUCKETS)
     n, classes = len(rows), np.bincount(labels, minlength=2)
     columns, weights = np.concatenate(rows), np.concatenate(shares).astype(np.float64)
     if not len(columns):
-        return values, 0.0
+        return values, UNTAUGHT
     documents = np.repeat(np.arange(n), [len(r) for r in rows])
     order = np.argsort(columns, kind="stable")
     columns, weights, documents = columns[order], weights[order], documents[order]
     used, firsts, columns, met = np.unique(columns, return_index=True, return_inverse=True, return_counts=True)
-    scale = 1 / np.sqrt(np.add.reduceat(weights ** 2, firsts) / met)
+    scale = trust[used] / np.sqrt(np.add.reduceat(weights ** 2, firsts) / met)
     weights = weights * scale[columns] / 10
     rng = np.random.default_rng(seed)
     embed, soft, bias = rng.normal(0, 0.01, (len(used), DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)
@@ -134,8 +139,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[
 
     Subwords that are about as common in either class teach only noise;
     they keep a zero vector and stay on the executors, so the model's input
-    is small.  With one class or no rows at all, every text gets that class
-    or one half.
+    is small.  With one class or no rows at all there is nothing to tell
+    texts apart by, and every text counts as clean.
     """
     rows = labelled.withColumn("_label", F.col(label).cast("int"))
     rows = stage(subword_shares(rows, text, ["_label"]), "toxicity-sample")
@@ -143,13 +148,14 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[
     for row in rows.groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect():
         classes[row["_label"]] = row["n"]
     if not classes.all():
-        return np.zeros(BUCKETS), 10.0 * float(np.sign(classes[1] - classes[0]))
+        return np.zeros(BUCKETS), UNTAUGHT
     # At most one row for each bucket and class.
     counted = (rows.select("_label", F.explode("buckets").alias("bucket")).groupBy("_label", "bucket")
                .agg(F.count(F.lit(1)).alias("n")).toArrow())
     met = np.zeros((2, BUCKETS), np.int64)
     met[counted["_label"].to_numpy(), counted["bucket"].to_numpy()] = counted["n"].to_numpy()
-    telling = telling_subwords(met, classes)
+    trust = subword_trust(met, classes)
+    telling = trust > 0
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +170,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[
 
     found = rows.mapInArrow(choose, rows.schema).orderBy("_label", "buckets", "shares").toArrow()
     return train([r.values.to_numpy() for r in found["buckets"]], [r.values.to_numpy() for r in found["shares"]],
-                 found["_label"].to_numpy().astype(int))
+                 found["_label"].to_numpy().astype(int), trust)
 
 
 def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, float], keep: list[str],

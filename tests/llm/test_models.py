@@ -36,6 +36,22 @@ def test_toxicity_of_unseen_texts_and_misspellings(spark, odd_documents, no_docu
     assert toxicity.score_toxicity(no_documents, toxicity.fit(no_documents.withColumn("toxic", F.lit(1))), ["doc_id"]).count() == 0
 
 
+def test_few_labels_teach_and_none_reject_nothing(spark):
+    # Invented insults in invented text; each stands in four of 70 labelled texts only.
+    insults = ["blorgface", "snivelwart", "grumbletoad"]
+
+    def text(seed: int, toxic: bool) -> str:
+        return made_up_text(seed, 40) + f" {insults[seed % 3]}" * (6 * toxic)
+
+    rows = [(text(i, i < 12), int(i < 12)) for i in range(70)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    unseen = spark.createDataFrame([(i, text(1000 + i, i < 30)) for i in range(60)], "id long, text string")
+    found = {r.id: r.score for r in toxicity.score_toxicity(unseen, toxicity.fit(labelled), ["id"]).collect()}
+    assert sum((found[i] >= 0.5) == (i < 30) for i in range(60)) >= 54
+    for untaught in (labelled.limit(0), labelled.filter("toxic = 1"), labelled.withColumn("text", F.lit("same words"))):
+        assert toxicity.score_toxicity(unseen, toxicity.fit(untaught), ["id"]).filter("score >= 0.5").count() == 0
+
+
 def test_languages_of_unseen_texts(spark, odd_documents, no_documents, odd_rows):
     rng = random.Random(3)
     syllables = {"xa": ["ka", "zu", "mo", "ri"], "xb": ["str", "eng", "ach", "ü"], "xc": ["ción", "que", "los", "ña"]}
