@@ -16,6 +16,10 @@ from presskeep.llm.common import read_table
 from presskeep.operators.common import stage
 
 
+# Documents that share this many hundredths of their shingles count as near duplicates.
+SIMILAR_PERCENT = 80
+
+
 def whole_rows(documents: DataFrame, *columns: str) -> DataFrame:
     """The named columns with each row packed beside them, so that no column names can clash."""
     return documents.select(*columns, F.struct(*[F.col(c) for c in documents.columns]).alias("_row"))
@@ -29,7 +33,7 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that of smallest id."""
-    return near_duplicates.drop_near_duplicates(documents)
+    return near_duplicates.drop_near_duplicates(documents, SIMILAR_PERCENT)
 
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

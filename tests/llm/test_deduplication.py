@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from presskeep.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from presskeep.llm.substring_dedup import remove_repeats
 from presskeep.llm.suffix_array import common_prefixes, suffix_array
@@ -56,6 +57,16 @@ def test_odd_rows_have_a_component(odd_documents, no_documents, odd_rows):
     assert near_duplicates(no_documents).count() == 0
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    short, long = made_up_text(21, 8), made_up_text(22, 100).split()
+    # Similarities of 0.8 (four of five shingles), 0.81 and 0.74 to the first of their kind.
+    edits = [" ".join("edit" if i in places else w for i, w in enumerate(long)) for places in ((), (30, 60), (20, 40, 60))]
+    texts = [short, short + " more", *edits]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 2, 4]
+
+
 @pytest.mark.parametrize("alphabet", [b"a", b"ab", b"\0\1\xff", bytes(range(256))])
 def test_suffix_array_sorts_all_suffixes(alphabet):
     rng = random.Random(len(alphabet))
