@@ -14,6 +14,10 @@ scale, so equal strings are first brought together by content:
   passage, one of each kind goes into a shard.  The shard's suffix array,
   built by induced sorting, puts equal strings side by side; permuted
   common prefixes of 100 bytes or more confirm them byte by byte.
+* An anchor with more different segments than a shard holds, as of a short
+  line that many documents have between other text, is crowded.  Its strings
+  are dealt out by their own bytes instead, and Spark sorts them, on disk if
+  need be; equal ones then pass one after the other.
 
 Copies within a task are settled there, so a passage that a large share of
 all documents hold sends only a few rows of its anchor through the shuffle.
@@ -37,6 +41,7 @@ ANCHOR = 32
 # Bytes of segments whose suffixes are sorted together.
 SHARD_BYTES = 1 << 20
 SEGMENTS = "anchor long, content long, id long, tag int, start int, strings int, repeats boolean"
+SETTLED = SEGMENTS + ", crowded boolean"
 
 
 def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -95,16 +100,22 @@ def settle_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """From segments sorted by anchor, content and place: the repeats, and one of each kind where kinds differ.
 
     Rows come in batches; the last first-of-its-kind row and its place are
-    carried over, so a group of any size passes in bounded memory.
+    carried over, so a group of any size passes in bounded memory.  Kinds are
+    marked as crowded once those of their anchor exceed a shard.
     """
     names = [c.split()[0] for c in SEGMENTS.split(", ")]
     held: dict | None = None
+
+    def record(rows: dict, chosen: np.ndarray | slice, crowded: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(rows[name][chosen]) for name in names] + [pa.array(crowded)],
+                               names=[*names, "crowded"])
+
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in names}
         settled = rows["repeats"]
-        yield pa.record_batch([pa.array(rows[name][settled]) for name in names], names=names)
+        yield record(rows, settled, np.zeros(np.count_nonzero(settled), bool))
         rows = {name: values[~settled] for name, values in rows.items()}
         if held is not None:
             rows = {name: np.r_[held[name], values] for name, values in rows.items()}
@@ -129,12 +140,20 @@ def settle_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         differs[:-1] |= together
         differs[0] |= carried
         rows["repeats"] = repeats
+        # Bytes of the anchor's kinds up to each one, with those of earlier batches.
+        sizes = rows["strings"][kinds].astype(np.int64) + LENGTH - 1
+        opening = np.maximum.accumulate(np.where(new_anchor[kinds], np.arange(len(kinds)), 0))
+        before = np.cumsum(sizes) - sizes
+        before = before - before[opening] + np.where(opening == 0, held["before"] if held is not None else 0, 0)
+        crowded = np.zeros(n, bool)
+        crowded[kinds] = before + sizes > SHARD_BYTES
         # The last kind may still meet another in the next batch.
         out = np.sort(np.r_[np.flatnonzero(repeats), kinds[:-1][differs[:-1]]])
-        yield pa.record_batch([pa.array(rows[name][out]) for name in names], names=names)
-        held = {name: values[kinds[-1:]] for name, values in rows.items()} | {"differs": differs[-1]}
+        yield record(rows, out, crowded[out])
+        held = {name: values[kinds[-1:]] for name, values in rows.items()} | {
+            "differs": differs[-1], "before": before[-1], "crowded": crowded[kinds[-1:]]}
     if held is not None and held["differs"]:
-        yield pa.record_batch([pa.array(held[name]) for name in names], names=names)
+        yield record(held, slice(None), held["crowded"])
 
 
 def repeated_strings(texts: list[bytes], counts: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -163,8 +182,29 @@ def repeated_strings(texts: list[bytes], counts: np.ndarray, places: np.ndarray)
     return repeated
 
 
+def repeats_in_order(rows: pa.Table, last: pa.Table | None) -> tuple[pa.RecordBatch, pa.Table]:
+    """Repeated strings among single ones sorted by bytes and place, and the first one equal to the last row.
+
+    ``last`` is that first one of the rows before these.
+    """
+    if last is not None:
+        rows = pa.concat_tables([last, rows])
+    text = np.frombuffer(b"".join(rows["text"].to_pylist()), np.uint8).reshape(-1, LENGTH)
+    new = np.r_[True, (text[1:] != text[:-1]).any(axis=1)]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    # A row given twice is one document, so its strings do not repeat themselves.
+    places = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("id", "tag", "start")], axis=1)
+    repeated = pa.array((places != places[first]).any(axis=1))
+    found = rows.select(["id", "tag", "start", "strings"]).filter(repeated).combine_chunks()
+    batch = pa.record_batch([pa.array(found[c].to_numpy()) for c in found.column_names], names=found.column_names)
+    return batch, rows.slice(int(first[-1]), 1)
+
+
 def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated strings among segments sorted by anchor, as (id, tag, start, strings)."""
+    """Repeated strings among segments sorted by anchor, as (id, tag, start, strings).
+
+    After them come the single strings of crowded anchors, sorted by their bytes and place.
+    """
     def settle(rows: pa.Table) -> pa.RecordBatch:
         counts = rows["strings"].to_numpy().astype(np.int64)
         ids, tags, starts = (rows[c].to_numpy() for c in ("id", "tag", "start"))
@@ -184,7 +224,14 @@ def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: list[pa.Table] = []
     size = 0
+    last: pa.Table | None = None
     for batch in batches:
+        single = batch.column("crowded").to_numpy(zero_copy_only=False)
+        whole = len(single) - int(np.count_nonzero(single))
+        for at in range(whole, len(single), 1 << 14):
+            found, last = repeats_in_order(pa.Table.from_batches([batch.slice(at, 1 << 14)]), last)
+            yield found
+        batch = batch.slice(0, whole)
         for at in range(0, batch.num_rows, 2048):
             held.append(pa.Table.from_batches([batch.slice(at, 2048)]))
             size += held[-1]["text"].nbytes
@@ -202,15 +249,30 @@ def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield settle(rows)
 
 
+def deal_shards(settled: DataFrame, texts: DataFrame) -> DataFrame:
+    """Segments to compare with their text, by anchor; those of crowded anchors string by string, by a hash of each."""
+    crowded = stage(settled.filter("crowded").select("anchor", "crowded").distinct(), "crowded-anchors")
+    unsure = (settled.filter("not repeats").select("anchor", "id", "tag", "start", "strings")
+              .join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False))))
+    # Only the segment's own text goes on, so that no document is copied for each string.
+    cut = F.substring("bytes", F.col("start") + 1, F.col("strings") + LENGTH - 1)
+    segment = unsure.join(texts, ["id", "tag"]).select("anchor", "id", "tag", "start", "strings", "crowded", cut.alias("text"))
+    places = F.when(F.col("crowded"), F.sequence(F.lit(0), F.col("strings") - 1)).otherwise(F.array(F.lit(0)))
+    text = F.when(F.col("crowded"), F.substring("text", F.col("at") + 1, LENGTH)).otherwise(F.col("text"))
+    return (segment.withColumn("at", F.explode(places)).withColumn("text", text)
+            .select(F.when(F.col("crowded"), F.xxhash64("text")).otherwise(F.col("anchor")).alias("anchor"), "id", "tag",
+                    (F.col("start") + F.col("at")).alias("start"),
+                    F.when(F.col("crowded"), 1).otherwise(F.col("strings")).alias("strings"), "text", "crowded"))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Per document (id, tag) of ``texts`` the array ``spans`` of (start, strings) that repeat earlier text."""
     found = texts.mapInArrow(find_segments, SEGMENTS)
     settled = stage(found.repartition("anchor").sortWithinPartitions("anchor", "content", "id", "tag", "start")
-                    .mapInArrow(settle_segments, SEGMENTS), "text-segments")
-    unsure = settled.filter("not repeats").select("anchor", "id", "tag", "start", "strings")
-    cut = F.substring("bytes", F.col("start") + 1, F.col("strings") + LENGTH - 1)
-    shards = (unsure.join(texts, ["id", "tag"]).select("anchor", "id", "tag", "start", "strings", cut.alias("text"))
-              .repartition("anchor").sortWithinPartitions("anchor"))
+                    .mapInArrow(settle_segments, SETTLED), "text-segments")
+    single = F.when(F.col("crowded"), F.col("text"))
+    shards = (deal_shards(settled, texts).repartition("anchor")
+              .sortWithinPartitions("crowded", "anchor", single, "id", "tag", "start"))
     compared = shards.mapInArrow(sort_shards, "id long, tag int, start int, strings int")
     spans = settled.filter("repeats").select("id", "tag", "start", "strings").unionByName(compared)
     return spans.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "strings")).alias("spans"))

@@ -7,10 +7,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from presskeep.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from presskeep.llm.substring_dedup import remove_repeats
+from presskeep.llm.substring_dedup import (
+    SEGMENTS, SETTLED, SHARD_BYTES, deal_shards, find_segments, remove_repeats, settle_segments,
+)
 from presskeep.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.conftest import made_up_text
 
@@ -102,6 +105,22 @@ def test_repeated_passages_are_removed_to_the_byte(spark):
     assert {r.doc_id: (bytes(r.kept_bytes), r.n_removed) for r in found} == without_repeats(texts)
 
 
+def test_a_line_between_different_neighbours_is_spread(spark):
+    # One line and its beginning, each between other text, in more documents than a shard holds.
+    line = made_up_text(31, 60).encode()[:120].decode(errors="ignore")
+    texts = [(i, f"{made_up_text(i, 9)} {line[:80 + 40 * (i % 2)]} {made_up_text(-i - 1, 9)}") for i in range(16_000)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    rows = documents.select(F.col("doc_id").alias("id"), F.lit(0).alias("tag"), F.col("text").cast("binary").alias("bytes"))
+    settled = (rows.mapInArrow(find_segments, SEGMENTS).repartition("anchor")
+               .sortWithinPartitions("anchor", "content", "id", "tag", "start").mapInArrow(settle_segments, SETTLED))
+    dealt = deal_shards(settled, rows).cache()
+    assert dealt.filter("crowded").count() > 0
+    sizes = dealt.filter("not crowded").groupBy("anchor").agg(F.sum(F.length("text")).alias("size"))
+    assert sizes.agg(F.max("size")).first()[0] <= SHARD_BYTES
+    found = remove_repeats(documents, ["doc_id"]).collect()
+    assert {r.doc_id: (bytes(r.kept_bytes), r.n_removed) for r in found} == without_repeats(texts)
+
+
 def test_odd_rows_keep_their_first_occurrence(odd_documents, no_documents, odd_rows):
     found = remove_repeats(odd_documents, ["doc_id"]).collect()
     assert len(found) == len(odd_rows)
