@@ -225,6 +225,23 @@ def host_download_volume(asset_ledger: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(done, F.col("n_bytes"))), F.lit(0)).cast("bigint").alias("bytes")))
 
 
+def download_outcome_totals(asset_ledger: DataFrame) -> DataFrame:
+    """Attempts, articles and bytes by remote host, kind and status, with every subtotal and the grand total.
+
+    ``all_hosts``, ``all_kinds`` and ``all_statuses`` are true where a column
+    is taken together; a null host beside a false ``all_hosts`` stands for
+    attempts without one.  Attempts are first summed by article, so that
+    the eight groupings take in small rows.
+    """
+    keys = {"host": "all_hosts", "kind": "all_kinds", "status": "all_statuses"}
+    articles = (asset_ledger.groupBy(url_host(F.col("url")).alias("host"), "kind", "status", "article_no")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("n_bytes", F.lit(0))).alias("bytes")))
+    return (articles.cube(*keys)
+            .agg(*[(F.grouping(key) == 1).alias(name) for key, name in keys.items()], F.sum("n").alias("n"),
+                 F.countDistinct("article_no").alias("n_articles"), F.sum("bytes").cast("bigint").alias("bytes"))
+            .select(*keys.values(), *keys, "n", "n_articles", "bytes"))
+
+
 def asset_coverage(stored_metadata: DataFrame, stored_content: DataFrame, asset_ledger: DataFrame,
                    asset_files: DataFrame) -> DataFrame:
     """Per category: complete stored articles and how many have page, image and video on disk."""

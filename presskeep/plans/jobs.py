@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presskeep.operators import assets, extract, ingest, listing, snapshot, store
+from presskeep.operators import assets, extract, ingest, listing, period_index, snapshot, store, timeline
 from presskeep.operators.common import stage
 from presskeep.plans import discovery
 from presskeep.session import new_work_dir
@@ -22,6 +22,8 @@ from presskeep.sources.tables import Archive
 
 HEADLINE_TERM = "council"
 WAVE_SIZE = 3
+# Update times from and up to which articles_by_time lists articles.
+PERIOD = (20240301000000, 20240401000000)
 
 
 # --- listing and discovery -------------------------------------------------
@@ -117,6 +119,16 @@ def snapshot_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return discovery.snapshot_partition_counts(discovery.read_snapshots(spark, path))
 
 
+def overlapping_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of crawl runs that were under way at the same time."""
+    return timeline.overlapping_crawls(Archive(spark, tables_dir).listing_pages)
+
+
+def front_page_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods during which each article stayed on the first listing page of its category."""
+    return timeline.front_page_periods(Archive(spark, tables_dir).listing_pages)
+
+
 # --- snapshot records ------------------------------------------------------
 
 def load_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,6 +196,12 @@ def html_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.html_refetch_changes(Archive(spark, tables_dir).article_html)
 
 
+def page_text_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word-level changes of headline and text between an article's first and latest page."""
+    from presskeep.operators import text_changes
+    return text_changes.page_text_changes(Archive(spark, tables_dir).article_html)
+
+
 def cross_category_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles fetched under more than one category."""
     return extract.cross_category_articles(Archive(spark, tables_dir).article_html)
@@ -333,6 +351,14 @@ def daily_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.daily_category_counts(a.stored_metadata, a.stored_content)
 
 
+def articles_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the complete articles by time and list those updated in March 2024, most recent first per category."""
+    a = Archive(spark, tables_dir)
+    index = f"{new_work_dir(spark, 'time_index')}/articles"
+    period_index.write_time_index(a.stored_metadata, a.stored_content, index)
+    return period_index.articles_in_period(spark, index, *PERIOD)
+
+
 def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten headline words that gained most articles in each week."""
     a = Archive(spark, tables_dir)
@@ -424,6 +450,17 @@ def host_download_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assets.host_download_volume(Archive(spark, tables_dir).asset_ledger)
 
 
+def download_listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing record that was valid when each download was attempted."""
+    a = Archive(spark, tables_dir)
+    return timeline.download_listing_versions(a.asset_ledger, a.listing_pages)
+
+
+def download_outcome_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download outcomes by host, kind and status with every subtotal."""
+    return assets.download_outcome_totals(Archive(spark, tables_dir).asset_ledger)
+
+
 def asset_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category, complete articles with their files on disk."""
     a = Archive(spark, tables_dir)
@@ -462,8 +499,37 @@ def incremental_ingest_stream_rejects(spark: SparkSession, tables_dir: str) -> D
     return streaming_jobs.incremental_ingest_stream_rejects_job(spark, tables_dir)
 
 
+def silent_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories without a usable listing for seven days, from listing pages as a stream."""
+    from presskeep.streaming import alerts
+    return alerts.silent_categories_job(spark, tables_dir)
+
+
+def unfetched_listed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed articles whose page was not fetched within a day, from both tables as streams."""
+    from presskeep.streaming import alerts
+    return alerts.unfetched_listed_articles_job(spark, tables_dir)
+
+
 # --- analytics -------------------------------------------------------------
 
+def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five stored articles most like each one in headline and text."""
+    from presskeep.operators import related
+    a = Archive(spark, tables_dir)
+    return related.related_articles(a.stored_metadata, a.stored_content)
+
+
+def listed_articles_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct articles listed per category in every range of months, from stored daily summaries."""
+    from presskeep.operators import sketches
+    path = f"{new_work_dir(spark, 'listed_summaries')}/daily"
+    sketches.daily_article_summaries(Archive(spark, tables_dir).listing_pages).write.parquet(path)
+    monthly = stage(sketches.monthly_summaries(spark.read.parquet(path)), "listed_months")
+    return (sketches.distinct_in_ranges(monthly, sketches.month_ranges(monthly), "1 month")
+            .select("category", F.col("first_day").alias("from_month"), F.col("last_day").alias("to_month"), "n_distinct"))
+
+
 def approx_daily_listed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct listed articles per category and day."""
     from presskeep.operators import sketches
