@@ -48,10 +48,10 @@ def _fingerprints(texts: list[bytes]) -> list[str]:
     two = (wide[:-1] << np.uint64(8)) | wide[1:]
     four = (two[:-2] << np.uint64(16)) | two[2:]
     seven = mix((four[:-4] << np.uint64(24)) | (four[4:] >> np.uint64(8)))
-    # A run of one byte would end a piece everywhere; only its first window may.
-    ends = (seven & np.uint64(3)) == 0
-    ends[1:] &= seven[1:] != seven[:-1]
-    ends = np.flatnonzero(ends)
+    # A run of one byte would end a piece everywhere; only its first window in a text may.
+    first = np.r_[True, seven[1:] != seven[:-1]]
+    first[bounds[:-1][bounds[:-1] < len(first)]] = True
+    ends = np.flatnonzero(((seven & np.uint64(3)) == 0) & first)
     hashed = seven[ends]
     low = hashed & (~hashed + np.uint64(1))
     levels = np.where(low > 0, np.log2(np.maximum(low, 1).astype(np.float64)), 63).astype(np.int64)

@@ -1,10 +1,11 @@
 """Main text of web pages by line-block distribution.
 
-Markup is stripped into lines, one for each block element.  Text lengths
-are summed over a sliding window of lines; the article lies between the
-point where these sums surge and the point where they dive.  Lines inside
-menus, forms, adverts and the like count as empty, so they form the
-valleys, and none of them is kept.
+Markup is stripped into lines, one for each block element, and text lengths
+are summed over a sliding window of lines.  The text begins where these
+sums first surge and ends where they finally dive; valleys between are
+menus.  Elements only set the lines' weights: what stands in navigation,
+forms, adverts, comments and the like is no text at all, and a line that is
+nothing but a link weighs nothing outside the article's own element.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ LINES = 3
 RAW = "script|style|noscript|template|iframe|object|svg|math|canvas|select|textarea|title|audio|video"
 # Elements that hold what surrounds an article.
 AROUND = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "header"}
+# Elements that hold the article itself.
+MAIN = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that end a line of text.
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
     figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol
@@ -40,6 +44,10 @@ MARKS = set("""ad ads advert adverts advertisement advertising adbox sponsor spo
     newsletter subscribe subscription signup login footer header masthead toolbar pagination pager widget widgets
     complementary contentinfo search skip hidden""".split())
 
+# Words that say nothing about an element's content when they stand beside a mark.
+FRAMES = set("""area bar block bottom box button buttons container global group inner item items left link links list
+    main outer page panel post primary right row secondary section site slot top unit wrap wrapper""".split())
+
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*+>"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-z][^>]*+>""",
@@ -48,96 +56,146 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s
                        re.IGNORECASE)
 
 
-def surrounds(attributes: str) -> bool:
-    """Whether an element's attributes mark it as menu, advert, notice, comments and so on, or as hidden."""
+# How surely an element holds surroundings.
+NOT, MAYBE, LIKELY, CERTAIN = range(4)
+
+
+def surroundings(attributes: str) -> int:
+    """How surely an element's attributes mark it as menu, advert, notice, comments and so on, or as hidden.
+
+    A name made of marks and frame words alone, such as ``cookie-notice`` or
+    ``sidebar-inner``, is a likely sign; any other name with a mark in it,
+    such as ``has-sidebar``, may as well describe the page.
+    """
+    sign = NOT
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return CERTAIN
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.IGNORECASE):
-                return True
-        elif MARKS & set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())):
-            return True
-    return False
+                return CERTAIN
+            continue
+        for own in value.split():
+            parts = {part for part in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", own).lower()) if part}
+            if parts & MARKS:
+                sign = max(sign, LIKELY if parts <= MARKS | FRAMES else MAYBE)
+    return sign
+
+
+class Element:
+    """An open element that can hold lines: its sign of surroundings, and what was found in it."""
 
+    def __init__(self, tag: str, parent: Element | None, sign: int):
+        self.tag, self.parent, self.sign = tag, parent, sign
+        self.holds_main = tag in MAIN and sign < LIKELY
+        self.in_main = self.holds_main or parent is not None and parent.in_main
+        self.length = 0
+        self.left_out = False
 
-def page_lines(html: str) -> list[tuple[str, bool, int]]:
-    """(text, is it part of the page's surroundings, number of its article or 0) of each line, in page order."""
-    lines: list[tuple[str, bool, int]] = []
-    held: list[str] = []
-    # Open holders: tag, are we in surroundings, article.
-    stack: list[tuple[str, bool, int]] = [("", False, 0)]
-    articles = at = 0
+
+def page_lines(html: str) -> tuple[list[list[tuple[str, Element, bool]]], list[Element]]:
+    """Each line's pieces (text, element, does it weigh), and the elements in page order."""
+    lines: list[list[tuple[str, Element, bool]]] = []
+    held: list[tuple[str, Element, bool]] = []
+    stack = [Element("", None, NOT)]
+    elements = [stack[0]]
+    link = heading = False
+    at = 0
 
     def close_line() -> None:
-        text = " ".join(unescape("".join(held)).split())
-        held.clear()
-        if text:
-            lines.append((text, stack[-1][1], stack[-1][2]))
+        if held:
+            lines.append(held.copy())
+            held.clear()
 
     def add(text: str) -> None:
-        # A marked span is an advert within a line: the line goes on without it.
-        if text and not (stack[-1][0] == "span" and stack[-1][1] and not stack[-2][1]):
-            held.append(text)
+        if text:
+            held.append((text, stack[-1], not link or heading or stack[-1].in_main))
 
     for found in TOKEN.finditer(html):
         add(html[at:found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
         if tag == "br":
-            held.append(" ")
+            held.append((" ", stack[-1], True))
+        elif tag == "a":
+            link = not found["end"]
         if tag not in BLOCKS and tag not in HOLDERS:
             continue
         if tag in BLOCKS:
             close_line()
+            link, heading = False, tag in HEADINGS and not found["end"]
         if found["end"]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
-                if tag in ("p", "span") and stack[depth][0] not in ("p", "span"):
+                if tag in ("p", "span") and stack[depth].tag not in ("p", "span"):
                     break
         elif tag in HOLDERS and not found["attributes"].endswith("/"):
             # A paragraph ends where the next block begins.
-            while tag in BLOCKS and stack[-1][0] in ("p", "span"):
+            while tag in BLOCKS and stack[-1].tag in ("p", "span"):
                 stack.pop()
-            _, around, article = stack[-1]
+            sign = NOT if tag == "body" else surroundings(found["attributes"])
             # A header within an article holds its title.
-            marked = tag in AROUND and not (tag == "header" and article) or (
-                tag not in ("body", "article", "main") and surrounds(found["attributes"]))
-            marked = marked or tag == "article" and "comment" in found["attributes"].lower()
-            if tag == "article" and not (article or around or marked):
-                articles += 1
-                article = articles
-            stack.append((tag, around or marked, article))
+            if tag in AROUND and not (tag == "header" and stack[-1].in_main):
+                sign = max(sign, LIKELY)
+            if tag in MAIN and sign < LIKELY and "comment" in found["attributes"].lower():
+                sign = LIKELY
+            stack.append(Element(tag, stack[-1], sign))
+            elements.append(stack[-1])
     add(html[at:])
     close_line()
-    return lines
+    return lines, elements
+
+
+def leave_out_surroundings(lines: list[list[tuple[str, Element, bool]]], elements: list[Element]) -> None:
+    """Decide for every element whether it is left out.
+
+    An element around the article's own element is not its surroundings,
+    whatever it is called, nor is one with a doubtful name that holds more
+    than half of the text.
+    """
+    for element in reversed(elements[1:]):
+        element.parent.holds_main |= element.holds_main
+    for element in elements[1:]:
+        element.left_out = (element.parent.left_out or element.sign == CERTAIN
+                            or element.sign == LIKELY and not element.holds_main)
+    for line in lines:
+        for text, element, _ in line:
+            if not element.left_out:
+                element.length += len(text)
+    for element in reversed(elements[1:]):
+        element.parent.length += element.length
+    for element in elements[1:]:
+        element.left_out |= element.parent.left_out or (
+            element.sign == MAYBE and not element.holds_main and 2 * element.length <= elements[0].length)
 
 
 def main_text(html: str) -> str:
     """The article's lines joined by newlines; empty if the page has no text of its own."""
-    lines = page_lines(html)
-    lengths = np.array([0 if around else len(text) for text, around, _ in lines])
-    if not lengths.any():
+    lines, elements = page_lines(html)
+    leave_out_surroundings(lines, elements)
+    texts, weights = [], []
+    for line in lines:
+        own = [(piece, weighs) for piece, element, weighs in line if not element.left_out]
+        text = " ".join(unescape("".join(piece for piece, _ in own)).split())
+        if text:
+            texts.append(text)
+            weights.append(sum(len(piece.strip()) for piece, weighs in own if weighs))
+    if not any(weights):
+        # A page of nothing but links has these as its text.
+        weights = [len(text) for text in texts]
+    weighty = np.flatnonzero(weights)
+    if not len(weighty):
         return ""
-    sums = np.convolve(lengths, np.ones(LINES, int))[LINES - 1:]
-    # A surge is where the sums leave zero, a dive where they return to it.
-    edges = np.flatnonzero(np.diff(np.r_[0, sums > 0, 0]))
-    spans = [(surge, dive, lengths[surge:dive].sum()) for surge, dive in zip(edges[::2], edges[1::2])]
-    surge, dive, most = max(spans, key=lambda s: s[2])
-    inside = [lines[i][2] for i in range(surge, dive) if lengths[i]]
-    articles = [a for a in set(inside) if a]
-    if articles:
-        # The article may go on past an advert longer than the window.
-        weigh = {a: sum(n for n, line in zip(lengths, lines) if line[2] == a) for a in articles}
-        best = max(articles, key=lambda a: (weigh[a], -a))
-        return "\n".join(text for text, around, article in lines if article == best and not around)
-    # Without an article element every block of text as dense as a paragraph belongs to it.
-    kept = [i for surge, dive, total in spans if total == most or sums[surge:dive].max() >= 80
-            for i in range(surge, dive) if lengths[i]]
-    return "\n".join(lines[i][0] for i in kept)
+    surge, dive = weighty[0], weighty[-1] + 1
+    # Lines in a window without any weight form a valley.
+    sums = np.convolve(weights, np.ones(LINES, int))[LINES - 1:]
+    valley = np.zeros(len(texts) + LINES, bool)
+    for start in np.flatnonzero(sums[:max(0, len(texts) - LINES + 1)] == 0):
+        valley[start:start + LINES] = True
+    return "\n".join(texts[i] for i in range(surge, dive) if not valley[i])
 
 
 def extract_text(pages: DataFrame, keep: list[str], html: str = "html") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from presskeep.llm import bpe
-from presskeep.llm.fingerprint import fingerprint_documents, fingerprints, likeness
+from presskeep.llm.fingerprint import edit_distances, fingerprint_documents, fingerprints, likeness
 from presskeep.llm.html_text import extract_text, main_text
 from presskeep.llm.mixing import mix_sources
 from presskeep.llm.neighbours import nearest
@@ -74,6 +74,49 @@ def test_main_text_of_pages(html, text):
     assert main_text(html or "") == text
 
 
+BODY = "<h1>Title</h1><p>First paragraph of some length.</p><p>End.</p>"
+TEXT = "Title\nFirst paragraph of some length.\nEnd."
+LINKS = "<ul>" + "".join(f"<li><a href=/{i}>Link {i}</a></li>" for i in range(5)) + "</ul>"
+
+
+@pytest.mark.parametrize("html, text", [
+    # Names that mention surroundings but hold the article.
+    (f"<div class='site has-sidebar'><article>{BODY}</article><div class=sidebar>Aside</div></div>", TEXT),
+    (f"<div class=no-sidebar>{BODY}</div><div class='cookie-notice'>{'We use cookies. ' * 9}</div>", TEXT),
+    (f"<div class='content header-fixed'>{BODY}</div>", TEXT),
+    (f"<form id=page><nav>Menu</nav><main>{BODY}</main></form>", TEXT),
+    # Unmarked menus before, within and after the text; short lines around them stay.
+    (f"<h1>Title</h1>{LINKS}{LINKS}<p>First paragraph of some length.</p>{LINKS}<p>End.</p>{LINKS}", TEXT),
+    (f"<article>{BODY}</article><div class=ad>Buy</div><article><p>Another article.</p>{LINKS}</article>",
+     TEXT + "\nAnother article.\n" + "\n".join(f"Link {i}" for i in range(5))),
+    (f"{BODY}<section id=comments><article class=comment>{'Long praise. ' * 50}</article></section>", TEXT),
+    (f"<div hidden>{'Unseen. ' * 50}</div>{BODY}<p>Said <span class=ad>Buy!</span>again", TEXT + "\nSaid again"),
+    ("<div>" * 3_000 + BODY, TEXT),
+])
+def test_surroundings_are_told_from_the_article(html, text):
+    assert main_text(html) == text
+
+
+def test_fingerprints_do_not_depend_on_other_texts():
+    texts = [b"-----" * n + t for n in (0, 1, 40) for t in (b"", b"-", b"a", made_up_text(3, 90).encode(), b"aaaaaaaa" * 30)]
+    alone = {t: fingerprints([t])[0] for t in texts}
+    for before in texts:
+        for text in texts:
+            assert fingerprints([before, text, before]) == [alone[before], alone[text], alone[before]]
+
+
+def test_edit_distances_equal_a_plain_count():
+    rng = random.Random(4)
+    words = ["".join(rng.choices("AB+", k=rng.randrange(9))) for _ in range(120)]
+    for left, right, found in zip(words, words[1:], edit_distances(words[:-1], words[1:])):
+        row = list(range(len(right) + 1))
+        for i, a in enumerate(left, 1):
+            previous, row[0] = row[0], i
+            for j, b in enumerate(right, 1):
+                previous, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, previous + (a != b))
+        assert found == row[-1]
+
+
 def test_pages_of_any_kind_are_extracted(spark):
     rows = spark.createDataFrame([(1, None, "u"), (None, "<p>a</p>", None), (1, None, "u")], "page_id long, html string, text string")
     assert [(r.page_id, r.text, r.n_chars) for r in extract_text(rows, ["page_id"]).collect()] == [(1, "", 0), (None, "a", 1), (1, "", 0)]
