@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # document is handled alone.
 SLICE_BYTES = 2 << 20
 
+# Parts of a class that are sampled apart at first; a power of two.
+SAMPLE_PARTS = 256
+
 # The six ASCII white-space bytes that separate words.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
@@ -128,7 +131,11 @@ def bounded_sample(rows: DataFrame, id_column: str, class_column: str, per_class
     """At most ``per_class`` rows of each class, chosen by a hash of the id.
 
     For fitting classifiers only: everything that is scored is scored whole.
-    The limit is applied before the shuffle as well as after it.
+    Many tasks each choose from a part of a class before one chooses from
+    what they kept, so a large class meets in no single task.
     """
-    order = Window.partitionBy(class_column).orderBy(F.xxhash64(id_column), F.col(id_column))
-    return rows.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_class).drop("_rank")
+    rows = rows.withColumn("_draw", F.xxhash64(id_column)).withColumn("_part", F.col("_draw").bitwiseAND(SAMPLE_PARTS - 1))
+    for group in ([class_column, "_part"], [class_column]):
+        order = Window.partitionBy(*group).orderBy("_draw", id_column)
+        rows = rows.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_class)
+    return rows.drop("_rank", "_draw", "_part")

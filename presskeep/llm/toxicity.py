@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ BUCKETS = 1 << 18
 SAMPLE_PER_CLASS = 2000
 DIMENSIONS = 4
 EPOCHS = 60
+# Entries summed at once in training, about.
+PART_ENTRIES = 1 << 19
 RATE = 0.03
 DECAY = 1e-3
 # A subword counts in full if its shares of documents in the classes differ by so many standard errors.
@@ -92,25 +95,31 @@ def subword_trust(met: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.clip((np.abs(apart) / chance - 1) / (APART - 1), 0, 1) ** 3
 
 
-def train(rows: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, trust: np.ndarray,
+def train(columns: np.ndarray, weights: np.ndarray, sizes: np.ndarray, labels: np.ndarray, trust: np.ndarray,
           seed: int = 7) -> tuple[np.ndarray, float]:
     """Fit embeddings and softmax; return what each bucket adds to the log-odds, and the offset.
 
-    Adam over the whole sample, with the classes weighing the same whatever
-    their numbers, so that a score of one half separates them.  A bucket
-    weighs as much as its ``trust``.
+    ``columns`` and ``weights`` are the buckets of all documents and their
+    shares, ``sizes`` the number of each document's.  Adam over the whole
+    sample, with the classes weighing the same whatever their numbers, so
+    that a score of one half separates them.  A bucket weighs as much as its
+    ``trust``.
     """
     values = np.zeros(BUCKETS)
-    n, classes = len(rows), np.bincount(labels, minlength=2)
-    columns, weights = np.concatenate(rows), np.concatenate(shares).astype(np.float64)
+    n, classes = len(sizes), np.bincount(labels, minlength=2)
     if not len(columns):
         return values, UNTAUGHT
-    documents = np.repeat(np.arange(n), [len(r) for r in rows])
-    order = np.argsort(columns, kind="stable")
-    columns, weights, documents = columns[order], weights[order], documents[order]
-    used, firsts, columns, met = np.unique(columns, return_index=True, return_inverse=True, return_counts=True)
-    scale = trust[used] / np.sqrt(np.add.reduceat(weights ** 2, firsts) / met)
-    weights = weights * scale[columns] / 10
+    # Entries number many millions: their arrays take four bytes each, and sums go over parts of them.
+    order = np.argsort(columns, kind="stable").astype(np.int32)
+    documents = np.repeat(np.arange(n, dtype=np.int32), sizes)[order]
+    weights = weights[order]
+    used, met = np.unique(columns, return_counts=True)
+    del order, columns
+    firsts = np.r_[0, np.cumsum(met)]
+    scale = trust[used] / np.sqrt(np.add.reduceat(np.square(weights), firsts[:-1], dtype=np.float64) / met)
+    weights *= np.repeat((scale / 10).astype(np.float32), met)
+    edges = np.unique(np.r_[np.searchsorted(firsts, np.arange(0, len(weights), PART_ENTRIES)), len(used)])
+    parts = list(zip(edges[:-1], edges[1:]))
     rng = np.random.default_rng(seed)
     embed, soft, bias = rng.normal(0, 0.01, (len(used), DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)
     target = np.eye(2)[labels]
@@ -118,14 +127,22 @@ def train(rows: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray,
     params = [embed, soft, bias]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     for step in range(1, EPOCHS + 1):
-        hidden = np.stack([np.bincount(documents, weights * embed[columns, d], n) for d in range(DIMENSIONS)], axis=1)
+        hidden = np.zeros((n, DIMENSIONS))
+        for low, high in parts:
+            entries = slice(firsts[low], firsts[high])
+            for d in range(DIMENSIONS):
+                hidden[:, d] += np.bincount(documents[entries], weights[entries] * np.repeat(embed[low:high, d], met[low:high]), n)
         logits = hidden @ soft + bias
         chance = np.exp(logits - logits.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         error = (chance - target) * balance
         back = error @ soft.T
-        grads = [np.stack([np.add.reduceat(weights * back[documents, d], firsts) for d in range(DIMENSIONS)], axis=1)
-                 + DECAY * embed, hidden.T @ error + DECAY * soft, error.sum(axis=0)]
+        slope = DECAY * embed
+        for low, high in parts:
+            entries = slice(firsts[low], firsts[high])
+            for d in range(DIMENSIONS):
+                slope[low:high, d] += np.add.reduceat(weights[entries] * back[documents[entries], d], firsts[low:high] - firsts[low])
+        grads = [slope, hidden.T @ error + DECAY * soft, error.sum(axis=0)]
         for p, g, a, b in zip(params, grads, first, second):
             a += 0.1 * (g - a)
             b += 0.01 * (g * g - b)
@@ -168,9 +185,21 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[
             yield pa.record_batch([batch.column("_label"), pa.array(ids, pa.list_(pa.int32())),
                                    pa.array(shares, pa.list_(pa.float32()))], names=["_label", "buckets", "shares"])
 
-    found = rows.mapInArrow(choose, rows.schema).orderBy("_label", "buckets", "shares").toArrow()
-    return train([r.values.to_numpy() for r in found["buckets"]], [r.values.to_numpy() for r in found["shares"]],
-                 found["_label"].to_numpy().astype(int), trust)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns, weights, sizes, labels = [], [], [], []
+        for batch in batches:
+            columns.append(batch.column("buckets").flatten().to_numpy())
+            weights.append(batch.column("shares").flatten().to_numpy())
+            sizes.append(pc.list_value_length(batch.column("buckets")).to_numpy())
+            labels.append(batch.column("_label").to_numpy())
+        values, offset = train(*map(np.concatenate, (columns, weights, sizes, labels)), trust)
+        yield pa.record_batch([pa.array([values.astype(np.float32).tobytes()], pa.binary()), pa.array([offset])],
+                              names=["values", "offset"])
+
+    # The sample is bounded, so one task may learn from all of it; only the subwords' values come back.
+    learned = (rows.mapInArrow(choose, rows.schema).repartition(1).sortWithinPartitions("_label", "buckets", "shares")
+               .mapInArrow(learn, "values binary, offset double").first())
+    return np.frombuffer(learned["values"], np.float32), learned["offset"]
 
 
 def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, float], keep: list[str],
