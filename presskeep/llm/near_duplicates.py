@@ -241,13 +241,17 @@ def near_duplicates(documents: DataFrame, row_id: str = "doc_id", text: str = "t
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """The documents that have the smallest id of their group, one row for each id; rows without an id stay."""
+    """The documents that have the smallest id of their group; rows without an id stay.
+
+    Of rows that repeat both id and text one stays; different texts under
+    one id all stay.
+    """
     groups = stage(near_duplicates(documents, percent=percent).filter("doc_id is not null"), "near-groups")
     dropped = groups.filter("doc_id != component_id").select("doc_id")
     repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_id")
     once = documents.join(dropped.unionByName(repeated), "doc_id", "left_anti")
     again = documents.join(repeated.join(dropped, "doc_id", "left_anti"), "doc_id", "left_semi")
-    return once.unionByName(again.dropDuplicates(["doc_id"])).select(documents.columns)
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"])).select(documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
