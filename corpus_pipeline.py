@@ -61,8 +61,9 @@ def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> D
     taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     times = (sized.filter("size > 0").join(taken, "row").groupBy(F.col("id").alias("_id"))
              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).filter("_times > 0"))
-    return (documents.join(times, documents["doc_id"].eqNullSafe(times["_id"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(documents.columns))
+    rows = whole_rows(documents, "doc_id")
+    return (rows.join(times, rows["doc_id"].eqNullSafe(times["_id"]))
+            .select("_row", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_row.*"))
 
 
 def encode(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
