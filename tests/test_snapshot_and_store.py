@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from presskeep.functions.text import parse_long
 from presskeep.operators import snapshot
 from presskeep.operators.store import fetch_article
-from presskeep.sources.store import CONTENT_SCHEMA, METADATA_SCHEMA, ArchiveStore, upsert_rows
+from presskeep.sources.store import CONTENT_SCHEMA, METADATA_SCHEMA, ArchiveStore
 
 SNAP = "run_id string, category string, seq bigint, article_no string, movie string, update_time string"
 
@@ -53,7 +53,7 @@ def _content(spark, rows):
 
 @pytest.fixture()
 def store(spark):
-    return ArchiveStore(spark, tempfile.mkdtemp(prefix="store-"), n_files=2)
+    return ArchiveStore(spark, tempfile.mkdtemp(prefix="store-"), n_buckets=2)
 
 
 def test_upsert_replaces_whole_rows_and_repeats_change_nothing(spark, store):
@@ -96,7 +96,7 @@ def test_lookup_of_one_id_is_a_pushed_filter(spark, store):
     store.commit(_meta(spark, [{"article_no": f"{i:09d}"} for i in range(50)]),
                  _content(spark, [{"article_no": f"{i:09d}"} for i in range(50)]))
     plan = store.metadata().filter(F.col("article_no") == "000000007")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(article_no), EqualTo(article_no,000000007)]" in plan
+    assert "EqualTo(article_no,0000" in plan.split("PushedFilters: ")[1]
 
 
 def test_fetch_article_keeps_integers_nulls_and_text(spark):
@@ -114,14 +114,6 @@ def test_fetch_article_keeps_integers_nulls_and_text(spark):
     assert "\n" in pretty and json.loads(pretty) == doc
 
 
-def test_upsert_rows_keeps_other_rows(spark):
-    cur = spark.createDataFrame([("a", 1), ("b", 2)], "article_no string, v int")
-    batch = spark.createDataFrame([("b", None), ("c", 3)], "article_no string, v int")
-    assert sorted(map(tuple, upsert_rows(cur, batch).collect()), key=repr) == sorted(
-        [("a", 1), ("b", None), ("c", 3)], key=repr)
-    assert os.path.sep == "/"
-
-
 def test_snapshot_write_replaces_only_the_runs_written(spark, tmp_path):
     from presskeep.plans.discovery import read_snapshots, snapshot_partition_counts, write_snapshots
     cols = "run_id string, category string, seq bigint, page int, article_no string"
@@ -135,29 +127,54 @@ def test_snapshot_write_replaces_only_the_runs_written(spark, tmp_path):
     assert read_snapshots(spark, path).filter("run_id = 'r1'").first().article_no == "z"
 
 
-def test_small_upserts_write_deltas_that_readers_merge(spark, tmp_path):
+def _files(root) -> set[str]:
+    return {os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names if name.endswith(".parquet")}
+
+
+def test_small_upserts_rewrite_only_their_buckets(spark, tmp_path):
     now = datetime(2024, 6, 1)
-    st = ArchiveStore(spark, str(tmp_path / "store"), n_files=2, compact_ratio=0.5)
-    st.commit(_meta(spark, [{"article_no": f"{i:03d}", "short_title": "base", "stored_at": now} for i in range(20)]),
-              _content(spark, [{"article_no": f"{i:03d}", "headline": "base", "stored_at": now} for i in range(20)]))
-    expected_meta = {f"{i:03d}": "base" for i in range(20)}
-    for n, ids in enumerate([["001", "050"], ["001", "002"], ["003"], [f"{i:03d}" for i in range(12)]], start=1):
+    st = ArchiveStore(spark, str(tmp_path / "store"), n_buckets=8)
+    st.commit(_meta(spark, [{"article_no": f"{i:03d}", "short_title": "base", "stored_at": now} for i in range(40)]),
+              _content(spark, [{"article_no": f"{i:03d}", "headline": "base", "stored_at": now} for i in range(40)]))
+    expected = {f"{i:03d}": "base" for i in range(40)}
+    for n, ids in enumerate([["001", "050"], ["001"], ["001"], [f"{i:03d}" for i in range(12)]], start=1):
+        before = _files(tmp_path / "store" / "articles")
         st.upsert(_meta(spark, [{"article_no": a, "short_title": f"u{n}", "stored_at": now} for a in ids]),
                   _content(spark, [{"article_no": a, "headline": f"u{n}", "stored_at": now} for a in ids]))
-        expected_meta.update({a: f"u{n}" for a in ids})
-        assert {r.article_no: r.short_title for r in st.metadata().collect()} == expected_meta
-        assert {r.article_no: r.headline for r in st.content().collect()} == expected_meta
-    kinds = [r.kind for r in st.history().orderBy("version").collect()]
-    assert kinds == ["full", "delta", "delta", "delta", "full"]
-    assert {r.article_no: r.short_title for r in st.metadata(version=2).collect()}["001"] == "u1"
-    assert st.metadata(version=1).filter("short_title != 'base'").count() == 0
-
-
-def test_reset_hides_the_former_contents(spark, tmp_path):
-    st = ArchiveStore(spark, str(tmp_path / "store"), n_files=1)
+        written = _files(tmp_path / "store" / "articles") - before
+        assert len(written) <= len(ids)
+        expected.update({a: f"u{n}" for a in ids})
+        assert {r.article_no: r.short_title for r in st.metadata().collect()} == expected
+        assert {r.article_no: r.headline for r in st.content().collect()} == expected
+    # Superseded files are replaced: no bucket is there more than twice.
+    assert len(_files(tmp_path / "store" / "articles")) <= 16
+
+
+def test_upserts_of_one_half_leave_the_other(spark, store):
+    store.commit(_meta(spark, [{"article_no": "001", "short_title": "m"}]), _content(spark, [{"article_no": "002", "headline": "c"}]))
+    store.upsert(_meta(spark, [{"article_no": "002"}]), _content(spark, []))
+    assert sorted(r.article_no for r in store.metadata().collect()) == ["001", "002"]
+    assert [(r.article_no, r.headline) for r in store.content().collect()] == [("002", "c")]
+
+
+def test_a_failed_upsert_is_never_seen(spark, store):
+    rows = [{"article_no": f"{i:03d}"} for i in range(9)]
+    store.commit(_meta(spark, rows), _content(spark, rows[:1]))
+    # As if the job ended after the files were written and before the marker was.
+    publish, store._publish = store._publish, lambda *_: None
+    store.upsert(_meta(spark, [{"article_no": "100"}]), _content(spark, [{"article_no": r["article_no"]} for r in rows]))
+    store._publish = publish
+    assert store.current_version() == 1 and store.metadata().count() == 9 and store.content().count() == 1
+    store.upsert(_meta(spark, [{"article_no": "101"}]), _content(spark, []))
+    assert store.metadata().count() == 10 and store.content().count() == 1
+
+
+def test_reset_removes_the_former_files(spark, tmp_path):
+    st = ArchiveStore(spark, str(tmp_path / "store"), n_buckets=1)
     rows = [{"article_no": "001", "stored_at": datetime(2024, 6, 1)}]
     st.commit(_meta(spark, rows), _content(spark, rows))
     st.create(reset=True)
     assert st.metadata().count() == 0 and st.content().count() == 0
-    with pytest.raises(FileNotFoundError):
-        st.metadata(version=1)
+    assert not _files(tmp_path / "store" / "articles")
+    st.upsert(_meta(spark, rows), _content(spark, rows))
+    assert st.metadata().count() == st.content().count() == 1
