@@ -1,6 +1,7 @@
-"""Readers for the archive tables and for snapshot files."""
+"""Readers for the archive tables, snapshot files and saved pages."""
 
+from presskeep.sources.pages import read_page_files
 from presskeep.sources.snapshots import read_snapshot_files, unreadable_snapshot_files
 from presskeep.sources.tables import ARCHIVE_TABLES, read_table
 
-__all__ = ["ARCHIVE_TABLES", "read_snapshot_files", "read_table", "unreadable_snapshot_files"]
+__all__ = ["ARCHIVE_TABLES", "read_page_files", "read_snapshot_files", "read_table", "unreadable_snapshot_files"]
