@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presskeep.llm.common import bounded_sample, id_fold, lower_ascii, read_table, slices, text_bytes
+from presskeep.operators.common import stage
 
 BUCKETS = 1 << 12
 # Sample documents of each language that the centroids are fitted on, at most.
@@ -79,28 +80,43 @@ def map_counts(documents: DataFrame, keep: list[str], text: str, use, out: str)
 
 
 def fit(sample: DataFrame, text: str = "text", language: str = "lang") -> dict:
-    """Inverse document frequencies and centroids from a bounded sample of labelled texts."""
+    """Inverse document frequencies and centroids from a bounded sample of labelled texts.
+
+    Each language's texts are clustered by a task of their own; only sums
+    and centroids come back.
+    """
     def pack(counts: np.ndarray) -> list[pa.Array]:
         return [pa.array([row.tobytes() for row in counts.astype(np.float32)], pa.binary())]
 
-    rows = map_counts(sample, [language], text, pack, "counts binary").toArrow()
-    languages = np.array(rows[language].to_pylist(), object)
-    if not len(rows):
-        return {"languages": [], "idf": np.zeros(BUCKETS, np.float32), "centres": np.zeros((0, BUCKETS), np.float32)}
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float32).reshape(-1, BUCKETS)
-    order = np.lexsort((counts @ np.arange(BUCKETS), languages.astype(str)))
-    counts, languages = counts[order], languages[order]
-    idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = unit_rows(np.log1p(counts) * idf)
-    names, centres = [], []
-    for name in sorted(set(languages.tolist())):
-        own = vectors[(languages == name) & (counts.sum(axis=1) > 0)]
-        if len(own):
-            found = cluster(own, CENTROIDS)
-            names += [name] * len(found)
-            centres.append(found)
-    return {"languages": names, "idf": idf,
-            "centres": np.concatenate(centres).astype(np.float32) if centres else np.zeros((0, BUCKETS), np.float32)}
+    def unpack(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float32).reshape(-1, BUCKETS)
+
+    rows = stage(map_counts(sample.select(F.col(language).alias("language"), F.col(text).alias("text")), ["language"], "text",
+                            pack, "counts binary").filter("language is not null"), "language-sample")
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(BUCKETS, np.int64), 0
+        for batch in batches:
+            total += (unpack(batch) > 0).sum(axis=0)
+            n += len(batch)
+        yield pa.record_batch([pa.array(np.arange(BUCKETS + 1)), pa.array(np.r_[total, n])], names=["bucket", "n"])
+
+    found = rows.mapInArrow(held, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    sums = np.zeros(BUCKETS + 1, np.int64)
+    sums[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    idf = (np.log((1 + sums[-1]) / (1 + sums[:-1])) + 1).astype(np.float32)
+
+    def centroids(key: tuple, own: pa.Table) -> pa.Table:
+        counts = unpack(own)
+        counts = counts[counts.sum(axis=1) > 0]
+        counts = counts[np.argsort(counts @ np.arange(BUCKETS), kind="stable")]
+        made = cluster(unit_rows(np.log1p(counts) * idf), CENTROIDS) if len(counts) else counts
+        return pa.table({"language": pa.repeat(key[0], len(made)), "centroid": pack(made)[0]})
+
+    centres = rows.groupBy("language").applyInArrow(centroids, "language string, centroid binary").collect()
+    centres.sort(key=lambda row: (row.language, row.centroid))
+    return {"languages": [row.language for row in centres], "idf": idf,
+            "centres": np.frombuffer(b"".join(row.centroid for row in centres), np.float32).reshape(-1, BUCKETS)}
 
 
 def identify_language(documents: DataFrame, model: dict, keep: list[str], text: str = "text") -> DataFrame:

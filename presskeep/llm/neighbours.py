@@ -4,7 +4,7 @@ Vectors are hashed by a few random projections cut into intervals; the
 intervals of all projections together name a bucket.  A query visits
 buckets in the order of their estimated chance to hold a near vector,
 given where the query itself falls, until that chance adds up to the
-wanted share.  The candidates of several tables are merged, and scores are
+wanted share and the buckets hold enough vectors.  The candidates of several tables are merged, and scores are
 exact inner products.
 
 For inner products the vectors are scaled to a length of at most one and
@@ -36,6 +36,8 @@ VISIT_SHARE = 0.8
 NEAR_COSINE = 0.2
 # Vectors or queries of a bucket that one task compares at once.
 BLOCK_ROWS = 16384
+# Chances of a bucket for a query that a task holds at once.
+CHANCES = 1 << 20
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -61,8 +63,8 @@ class Hashing:
         found = np.c_[scaled, rest] @ self.directions
         return ((found[:, :, None] >= self.cuts).sum(axis=2) * self.place).sum(axis=1)
 
-    def probes(self, queries: np.ndarray) -> list[np.ndarray]:
-        """For each query the buckets to visit, likeliest first."""
+    def probes(self, queries: np.ndarray, sizes: np.ndarray, wanted: int) -> list[np.ndarray]:
+        """For each query the buckets to visit, likeliest first, until they hold ``wanted`` vectors or none are left."""
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         found = unit @ self.directions[:-1]
         normal = np.vectorize(lambda x: 0.5 * (1 + erf(x / sqrt(2))))
@@ -73,7 +75,9 @@ class Hashing:
             chance *= share[:, i, self.cells[:, i]]
         order = np.argsort(-chance, axis=1, kind="stable")
         reached = np.cumsum(np.take_along_axis(chance, order, axis=1), axis=1)
-        return [o[:1 + int(np.searchsorted(r, VISIT_SHARE))] for o, r in zip(order, reached)]
+        met = np.cumsum(sizes[order], axis=1)
+        return [o[:1 + max(int(np.searchsorted(r, VISIT_SHARE)), int(np.searchsorted(m, min(wanted, m[-1]))))]
+                for o, r, m in zip(order, reached, met)]
 
 
 def best_of_block(query_ids, queries, ids, vectors, k):
@@ -117,15 +121,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, row_id: str = "
     def matrix(batch: pa.RecordBatch) -> np.ndarray:
         return batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimension)
 
+    # Queries are weighed against all buckets, so fewer are taken at once where these are many.
+    step = max(1, min(1024, CHANCES // len(hashings[0].cells)))
+
     def deal(choose):
         """A function that lists each row under the buckets that ``choose`` names in each table."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 1024):
-                    part = batch.slice(at, 1024)
+                for at in range(0, batch.num_rows, step):
+                    part = batch.slice(at, step)
                     values = matrix(part)
                     for table, hashing in enumerate(hashings):
-                        found = choose(hashing, values)
+                        found = choose(table, hashing, values)
                         own = np.repeat(np.arange(len(found)), [len(f) for f in found])
                         buckets = np.concatenate(found) + table * len(hashing.cells)
                         yield pa.record_batch([pa.array(buckets.astype(np.int64)), part.column(0).take(pa.array(own)),
@@ -138,8 +145,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, row_id: str = "
         return (whole.select(F.col(row_id).cast("long").alias("id"), F.col(vector).alias("vector"))
                 .mapInArrow(deal(choose), f"bucket long, id long, vector {kind}"))
 
-    index = listed(vectors, lambda h, x: h.buckets(x)[:, None])
-    probes = listed(queries, lambda h, x: h.probes(x))
+    index = listed(vectors, lambda t, h, x: h.buckets(x)[:, None])
+    # One number for each bucket, of which there are far fewer than vectors.
+    held = np.zeros((TABLES, len(hashings[0].cells)), np.int64)
+    for row in index.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect():
+        held.flat[row.bucket] = row.n
+    # A query is none of its own candidates.
+    probes = listed(queries, lambda t, h, x: h.probes(x, held[t], k + 1))
 
     def parts(dealt: DataFrame, name: str) -> DataFrame:
         return dealt.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))

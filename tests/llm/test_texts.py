@@ -158,3 +158,16 @@ def test_neighbours_are_the_nearest(spark):
         hits += len(set(order) & {r.vec_id for r in own})
     assert hits / (150 * 20) >= 0.9
     assert nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n, width", [(2, 64), (7, 3), (21, 64), (22, 16), (40, 64)])
+def test_small_tables_are_searched_whole_where_needed(spark, n, width):
+    vectors = np.random.default_rng(n).normal(size=(n, width))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest(table, table).collect()
+    for query in range(n):
+        own = [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query]
+        assert len(own) == min(20, n - 1)
+        if n <= 21:
+            scores = (vectors * vectors[query]).sum(axis=1)
+            assert own == [i for i in np.lexsort((np.arange(n), -scores)) if i != query]
