@@ -7,7 +7,7 @@ per-page summaries are aggregated by (category, article_no).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presskeep.functions.jsonld import article_fields, parse_blocks
@@ -19,42 +19,37 @@ def usable_fetch() -> "F.Column":
     return (F.col("http_status") == 200) & F.col("html").isNotNull()
 
 
-def page_extracts(article_html: DataFrame, keep_blocks: bool = False) -> DataFrame:
+def page_extracts(article_html: DataFrame) -> DataFrame:
     """Per fetch: ``usable`` and, for usable fetches, the extraction ``x``.
 
     ``x`` holds fetch_id, fetched_at, n_chars (code points), ``article``
-    (see :func:`presskeep.functions.jsonld.article_fields`) and, with
-    ``keep_blocks``, the per-block summaries.
+    (see :func:`presskeep.functions.jsonld.article_fields`) and ``blocks``,
+    whether each script block is a JSON object, and its type.
     """
     blocks = parse_blocks(F.col("html"))
     base = article_html.select(
         "category", "article_no", "fetch_id", "fetched_at", usable_fetch().alias("usable"),
         F.length("html").cast("bigint").alias("n_chars"),
         F.when(usable_fetch(), blocks).alias("blocks"))
-    fields = [F.col("fetch_id"), F.col("fetched_at"), F.col("n_chars"),
-              article_fields(F.col("blocks")).alias("article")]
-    if keep_blocks:
-        fields.append(F.col("blocks"))
+    kinds = F.transform("blocks", lambda b: F.struct(b["is_object"].alias("is_object"), b["type"].alias("type")))
     return base.select(
         "category", "article_no", "fetch_id", "fetched_at", "usable",
-        F.when(F.col("usable"), F.struct(*fields)).alias("x"))
+        F.when(F.col("usable"), F.struct("fetch_id", "fetched_at", "n_chars", article_fields(F.col("blocks")).alias("article"),
+                                         kinds.alias("blocks"))).alias("x"))
 
 
-def chosen_pages(article_html: DataFrame, keep_blocks: bool = False) -> DataFrame:
-    """One row per (category, article_no) of article_html.
+def first_and_latest_articles(article_html: DataFrame, fields: list[str]) -> DataFrame:
+    """(category, article_no, n_usable, first, latest) of articles with two or more usable fetches.
 
-    ``page`` is the extraction of the latest usable fetch (greatest
-    fetched_at, then fetch_id), null when the pair has none; ``first_page``
-    the earliest usable one; n_fetches counts all rows of the pair and
-    n_usable the usable ones.
+    ``first`` and ``latest`` hold ``fields`` of the extractions of the
+    earliest and the latest one; nothing else is shuffled.
     """
-    order = F.when(F.col("usable"), F.struct("fetched_at", "fetch_id"))
-    return (page_extracts(article_html, keep_blocks)
+    order, article = F.struct("fetched_at", "fetch_id"), F.struct(*[F.col("x.article")[name].alias(name) for name in fields])
+    return (page_extracts(article_html).filter("usable")
+            .select("category", "article_no", "fetched_at", "fetch_id", article.alias("article"))
             .groupBy("category", "article_no")
-            .agg(F.max_by("x", order).alias("page"),
-                 F.min_by("x", order).alias("first_page"),
-                 F.count(F.lit(1)).alias("n_fetches"),
-                 F.count(order).alias("n_usable")))
+            .agg(F.min_by("article", order).alias("first"), F.max_by("article", order).alias("latest"), F.count(F.lit(1)).alias("n_usable"))
+            .filter(F.col("n_usable") >= 2))
 
 
 def latest_page_articles(article_html: DataFrame, fields: list[str]) -> DataFrame:
@@ -86,10 +81,11 @@ def html_corpus_scan(article_html: DataFrame) -> DataFrame:
 
 def jsonld_blocks(article_html: DataFrame) -> DataFrame:
     """Script blocks in the head of each chosen page, in order, with JSON object test and @type."""
-    pages = chosen_pages(article_html, keep_blocks=True).filter(F.col("page").isNotNull())
-    return (pages.select("category", "article_no", F.posexplode("page.blocks").alias("block_pos", "b"))
-            .select("category", "article_no", F.col("block_pos").cast("int").alias("block_pos"),
-                    F.col("b.is_object").alias("is_object"), F.col("b.type").alias("type")))
+    pages = (page_extracts(article_html).filter("usable")
+             .select("category", "article_no", "fetched_at", "fetch_id", F.col("x.blocks").alias("blocks"))
+             .groupBy("category", "article_no").agg(F.max_by("blocks", F.struct("fetched_at", "fetch_id")).alias("blocks")))
+    return (pages.select("category", "article_no", F.posexplode("blocks").alias("block_pos", "b"))
+            .select("category", "article_no", F.col("block_pos").cast("int").alias("block_pos"), "b.is_object", "b.type"))
 
 
 def article_extract(article_html: DataFrame) -> DataFrame:
@@ -117,14 +113,13 @@ def decoy_article_pages(article_html: DataFrame) -> DataFrame:
 
 def html_refetch_changes(article_html: DataFrame) -> DataFrame:
     """Pairs fetched usably twice or more: did status, headline or dateModified change?"""
-    pages = chosen_pages(article_html).filter(F.col("n_usable") >= 2)
-    first, last = F.col("first_page.article"), F.col("page.article")
-    def changed(c):
-        return ~first[c].eqNullSafe(last[c])
-    return pages.select("category", "article_no", F.col("n_usable").alias("n_fetches"),
-                        changed("status").alias("status_changed"),
-                        changed("headline").alias("headline_changed"),
-                        changed("date_modified").alias("modified_changed"))
+    pages = first_and_latest_articles(article_html, ["status", "headline", "date_modified"])
+
+    def changed(name: str) -> Column:
+        return ~F.col("first")[name].eqNullSafe(F.col("latest")[name])
+
+    return pages.select("category", "article_no", F.col("n_usable").alias("n_fetches"), changed("status").alias("status_changed"),
+                        changed("headline").alias("headline_changed"), changed("date_modified").alias("modified_changed"))
 
 
 def cross_category_articles(article_html: DataFrame) -> DataFrame:

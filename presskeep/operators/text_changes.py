@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presskeep.operators.extract import chosen_pages
+from presskeep.operators.extract import first_and_latest_articles
 
 # A run of letters and digits, or any other character by itself.
 PIECE = re.compile(r"[^\W_]+|[\W_]", re.DOTALL)
@@ -101,8 +101,9 @@ def page_text_changes(article_html: DataFrame) -> DataFrame:
             yield pa.record_batch([batch["category"], batch["article_no"], batch["field"], *counts, entries],
                                   names=["category", "article_no", "field", "n_deleted", "n_inserted", "script"])
 
-    first, last = F.col("first_page.article"), F.col("page.article")
-    pages = chosen_pages(article_html).filter((F.col("n_usable") >= 2) & (first["status"] == "ok") & (last["status"] == "ok"))
+    first, last = F.col("first"), F.col("latest")
+    pages = (first_and_latest_articles(article_html, ["status", "headline", "text"])
+             .filter((first["status"] == "ok") & (last["status"] == "ok")))
     versions = pages.select("category", "article_no", F.explode(F.array(*[
         F.struct(F.lit(c).alias("field"), F.coalesce(first[c], F.lit("")).alias("old"), F.coalesce(last[c], F.lit("")).alias("new"))
         for c in ("headline", "text")])).alias("v")).select("category", "article_no", "v.*")
