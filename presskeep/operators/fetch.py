@@ -51,6 +51,9 @@ PAGE_FETCH_COLUMNS = [column.split()[0] for column in PAGE_FETCH_SCHEMA.split(",
 
 CHUNK_BYTES = 1 << 20
 
+# What an attempt's error says of a URL that a mirror does not hold.
+UNKNOWN_URL = "no such URL"
+
 
 def http_transport(timeout_seconds: float = 30.0, proxy: str | None = None) -> Transport:
     """GET a URL; an HTTP error page is an answer like any other."""
@@ -93,7 +96,7 @@ class _Hosts:
             if "_status" not in row:
                 return self.transport(row["url"])
             if not row["_status"]:
-                raise OSError("no such URL")
+                raise OSError(UNKNOWN_URL)
             return row["_status"], io.BytesIO(row["_body"] or b"")
         finally:
             self.last_request[host] = time.monotonic()

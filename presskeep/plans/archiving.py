@@ -18,10 +18,10 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presskeep.functions.text import basename, parse_long
-from presskeep.operators import assets, fetch, ingest, snapshot, store
+from presskeep.functions.text import basename, fill_template, parse_long
+from presskeep.operators import assets, fetch, ingest, listing, snapshot, store
 from presskeep.operators.common import stage
-from presskeep.operators.extract import ARTICLE_COLUMNS
+from presskeep.operators.extract import ARTICLE_COLUMNS, page_extracts
 from presskeep.plans import crawl, discovery
 from presskeep.plans.jobs import WAVE_SIZE, store_from_tables
 from presskeep.session import new_work_dir
@@ -203,3 +203,57 @@ def refresh_stale_articles(spark: SparkSession, tables_dir: str, archive_root: s
     return (classified.select("article_no", status.alias("status"))
             .join(archive.metadata().select("article_no", "update_time"), "article_no")
             .join(archive.content().select("article_no", "headline", "date_modified", "image", "text"), "article_no"))
+
+
+def recover_lost_articles(spark: SparkSession, tables_dir: str, archive_root: str | None = None) -> DataFrame:
+    """Fetch and store the articles that incremental crawls passed over for good; return each with its outcome.
+
+    An article's record is the one that the latest full crawl gives.
+    Recovered articles go into both store tables as one version, the others
+    are written to ``rejects`` in the archive root with the reason.
+    """
+    a = Archive(spark, tables_dir)
+    root = archive_root or new_work_dir(spark, "recovery")
+    lost = stage(discovery.cutoff_loss_audit(a.listing_pages, a.categories, a.stored_metadata, a.stored_content)
+                 .select("article_no"), "lost_articles")
+    listed = listing.snapshot_records(listing.full_listing_crawl(a.listing_pages, a.categories))
+    fields = ["run_id", "category", *[c for c in (*listing.RECORD_FIELDS, "extra_json") if c != "article_no"]]
+    records = stage(snapshot.merged_records(listed.join(lost, "article_no", "left_semi"), fields)
+                    .withColumn("seq", F.lit(0).cast("bigint")), "lost_records")
+    classified = _fetch_and_classify(a, records, root)
+    batch = stage(ingest.store_batch(classified).withColumn("stored_at", F.lit(_now())), "batch")
+    store_from_tables(spark, a).upsert(batch, batch)
+    (classified.filter(F.col("status") != "accepted").select("run_id", "category", "article_no", "status")
+     .write.mode("append").parquet(f"{root}/rejects"))
+    status = F.when(F.col("status") == "accepted", F.lit("recovered")).otherwise(F.col("status"))
+    return (classified.select("article_no", "category", status.alias("status"))
+            .join(batch.select("article_no", "category_id", "update_time", "headline", "date_published", "image", "text"), "article_no", "left"))
+
+
+def store_site_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read every stored article's page again and report what the publisher changed or took down.
+
+    The store stays as it is.
+    """
+    a = Archive(spark, tables_dir)
+    known = (a.categories.groupBy("category_id").agg(F.count(F.lit(1)).alias("n"), F.first(F.struct("category", "article_url")).alias("c"))
+             .filter("n = 1").select("category_id", "c.*"))
+    stored = stage(a.stored_metadata.select("article_no", "category_id").join(a.stored_content, "article_no").join(known, "category_id", "left")
+                   .withColumn("url", F.when(F.col("article_url").isNotNull(), fill_template(F.col("article_url"), F.col("category"), F.col("article_no")))),
+                   "site_articles")
+    requests = (stored.filter(F.col("url").isNotNull()).dropDuplicates(["url"])
+                .select(F.lit("site_comparison").alias("run_id"), "category", F.lit(0).alias("page"), "url"))
+    answers = stage(fetch.fetch_pages(requests, MIRROR_PAUSE_SECONDS, mirror=a.asset_mirror), "site_answers")
+    now = page_extracts(answers.select("category", F.col("url").alias("article_no"), F.lit(0).alias("fetch_id"), "fetched_at", "http_status",
+                                       F.col("body").alias("html"))).select(F.col("article_no").alias("url"), "x.article")
+    pages = answers.select("url", "http_status", "error").join(now, "url")
+    gone = (F.col("http_status") == 404) | F.col("error").contains(fetch.UNKNOWN_URL)
+    status = (F.when(F.col("url").isNull(), F.lit("no_category")).when(gone, F.lit("gone"))
+              .when(F.col("article").isNull(), F.lit("unavailable")).otherwise(F.col("article.status")))
+
+    def changed(name: str) -> Column:
+        return F.when(F.col("status") == "ok", ~F.col(name).eqNullSafe(F.col("article")[name]))
+
+    return (stored.join(pages, "url", "left").withColumn("status", status)
+            .select("article_no", "status", changed("headline").alias("headline_changed"), changed("text").alias("text_changed"),
+                    changed("image").alias("image_changed"), changed("date_modified").alias("modified_changed")))

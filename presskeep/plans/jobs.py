@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presskeep.operators import assets, extract, ingest, listing, period_index, snapshot, store, timeline
+from presskeep.operators import assets, extract, ingest, listing, period_index, search, snapshot, store, timeline
 from presskeep.operators.common import stage
 from presskeep.plans import discovery
 from presskeep.session import new_work_dir
@@ -22,6 +22,7 @@ from presskeep.sources.tables import Archive
 
 HEADLINE_TERM = "council"
 WAVE_SIZE = 3
+SEARCHES = ["Council vote", "museum", "予算案"]
 # Update times from and up to which articles_by_time lists articles.
 PERIOD = (20240301000000, 20240401000000)
 
@@ -334,6 +335,14 @@ def headline_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.headline_search(Archive(spark, tables_dir).stored_content, HEADLINE_TERM)
 
 
+def article_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index headlines and texts of the whole archive and score the articles found by three searches."""
+    a = Archive(spark, tables_dir)
+    index = new_work_dir(spark, "search_index")
+    search.write_search_index(a.stored_metadata, a.stored_content, index)
+    return search.search_articles(spark, index, SEARCHES)
+
+
 def date_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored articles with missing, unparsable or inverted dates."""
     return store.date_consistency_check(Archive(spark, tables_dir).stored_content)

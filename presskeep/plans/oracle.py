@@ -77,6 +77,61 @@ SELECT article_no, missing, status, CASE WHEN status = 'repaired' THEN category_
 FROM outcomes
 """
 
+COMPARED = """
+WITH named AS (
+    SELECT category_id, any_value(category) AS category, any_value(article_url) AS article_url FROM categories
+    GROUP BY category_id HAVING count(*) = 1
+),
+stored AS (
+    SELECT c.*, CASE WHEN n.category_id IS NOT NULL THEN printf(n.article_url, n.category, c.article_no) END AS page_url
+    FROM stored_content c JOIN stored_metadata m ON m.article_no = c.article_no LEFT JOIN named n ON n.category_id = m.category_id
+),
+article_html AS (
+    SELECT '' AS category, s.article_no, row_number() OVER () AS fetch_id, TIMESTAMP '2025-01-10' AS fetched_at, m.http_status,
+           decode(m.body, 'replace') AS html
+    FROM stored s JOIN asset_mirror m ON m.url = s.page_url WHERE m.http_status = 200 AND octet_length(m.body) > 0
+),
+extracted AS ({article_extract})
+SELECT s.article_no, CASE WHEN s.page_url IS NULL THEN 'no_category' WHEN m.url IS NULL OR m.http_status = 404 THEN 'gone'
+                          WHEN e.status IS NULL THEN 'unavailable' ELSE e.status END AS status,
+       CASE WHEN e.status = 'ok' THEN e.headline IS DISTINCT FROM s.headline END AS headline_changed,
+       CASE WHEN e.status = 'ok' THEN e.text IS DISTINCT FROM s.text END AS text_changed,
+       CASE WHEN e.status = 'ok' THEN e.image IS DISTINCT FROM s.image END AS image_changed,
+       CASE WHEN e.status = 'ok' THEN e.date_modified IS DISTINCT FROM s.date_modified END AS modified_changed
+FROM stored s LEFT JOIN asset_mirror m ON m.url = s.page_url LEFT JOIN extracted e ON e.article_no = s.article_no
+"""
+
+RECOVERED = """
+WITH lost AS ({cutoff_loss_audit}),
+crawled AS ({full_listing_crawl}),
+items AS ({listing_flatten}),
+newest AS (
+    SELECT i.article_no, i.category, """ + INTEGER.format("i.category_id") + """ AS category_id,
+           """ + INTEGER.format("i.update_time") + """ AS update_time, printf(c.article_url, i.category, i.article_no) AS url
+    FROM items i JOIN categories c ON c.category = i.category
+    WHERE i.article_no IN (SELECT article_no FROM lost) AND i.run_id IN (SELECT run_id FROM crawled)
+    QUALIFY row_number() OVER (PARTITION BY i.article_no ORDER BY substr(i.run_id, instr(i.run_id, '_') + 1) DESC, i.run_id DESC,
+                                                                  i.page DESC, i.pos DESC) = 1
+),
+article_html AS (
+    SELECT n.category, n.article_no, row_number() OVER () AS fetch_id, TIMESTAMP '2025-01-10' AS fetched_at, m.http_status,
+           decode(m.body, 'replace') AS html
+    FROM newest n JOIN asset_mirror m ON m.url = n.url WHERE m.http_status = 200 AND octet_length(m.body) > 0
+),
+extracted AS ({article_extract}),
+outcomes AS (
+    SELECT n.*, e.headline, e.date_published, e.image, e.text,
+           CASE WHEN n.category_id IS NULL OR n.update_time IS NULL THEN 'bad_metadata' WHEN e.status IS NULL THEN 'no_html'
+                WHEN e.status = 'ok' THEN 'recovered' ELSE e.status END AS status
+    FROM newest n LEFT JOIN extracted e ON e.article_no = n.article_no
+)
+SELECT article_no, category, status, CASE WHEN status = 'recovered' THEN category_id END AS category_id,
+       CASE WHEN status = 'recovered' THEN update_time END AS update_time, CASE WHEN status = 'recovered' THEN headline END AS headline,
+       CASE WHEN status = 'recovered' THEN date_published END AS date_published, CASE WHEN status = 'recovered' THEN image END AS image,
+       CASE WHEN status = 'recovered' THEN text END AS text
+FROM outcomes
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     folder = resources.files("presskeep.plans") / "sql"
@@ -89,4 +144,6 @@ def oracle_queries() -> dict[str, str]:
         "download_pending_assets": DOWNLOADED.format(**out),
         "refresh_stale_articles": REFRESHED.format(**out),
         "repair_half_stored": REPAIRED.format(**out),
+        "store_site_comparison": COMPARED.format(**out),
+        "recover_lost_articles": RECOVERED.format(**out),
     }
