@@ -1,6 +1,6 @@
 """Language-model scoring by prediction by partial matching.
 
-The model is a trie of byte contexts of up to four bytes with the counts
+The model is a trie of byte contexts of up to five bytes with the counts
 of the bytes that follow them.  A byte is predicted from its longest known
 context; if it never followed there, an escape passes to the next shorter
 one, in which the bytes already ruled out are excluded.  Since the trie is
@@ -32,6 +32,8 @@ BORDER = 255
 CHUNK_TEXT_BYTES = 12 << 20
 # Text handled at once within a chunk.
 SLICE = 1 << 20
+# Strings that a task works out at once, or all of one context if those are more.
+STRINGS_AT_ONCE = 1 << 18
 FOLDS = 10
 SMOOTHING = 0.1
 WORD_BIT = np.int64(np.iinfo(np.int64).min)
@@ -203,16 +205,30 @@ def score_texts(documents: DataFrame, teaches, row_id: str = "doc_id", text: str
     pairs = pairs.reshape(256, 256)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if held:
-            table = pa.Table.from_batches(held)
+        def chances(table: pa.Table) -> Iterator[pa.RecordBatch]:
             found = log_probabilities(table["key"].to_numpy(), table["n"].to_numpy(), pairs)
-            yield from pa.table([table["key"], pa.array(found), table["chunks"]],
-                                names=["key", "value", "chunks"]).to_batches()
-
-    # All strings whose contexts share their last two bytes meet in one partition.
+            yield from pa.table([table["key"], pa.array(found), table["chunks"]], names=["key", "value", "chunks"]).to_batches()
+
+        held: list[pa.RecordBatch] = []
+        rows = 0
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows >= STRINGS_AT_ONCE:
+                table = pa.Table.from_batches(held)
+                contexts = (table["key"].to_numpy() >> 8) & 65535
+                # The last context's strings may go on.
+                cut = int(np.searchsorted(contexts, contexts[-1]))
+                if cut:
+                    yield from chances(table.slice(0, cut))
+                held = table.slice(cut).to_batches()
+                rows = len(table) - cut
+        if rows:
+            yield from chances(pa.Table.from_batches(held))
+
+    # All strings whose contexts share their last two bytes meet in one partition, one such context after the other.
     context = F.shiftright(F.col("key"), 8) % 65536
-    predicted = (counted.filter(is_string).repartition(context)
+    predicted = (counted.filter(is_string).repartition(context).sortWithinPartitions(context)
                  .mapInArrow(predict, "key long, value double, chunks array<int>"))
     # A word that only one chunk has needs no answer: that chunk knows its count.
     shared = (counted.filter(~is_string & (F.size("chunks") > 1))

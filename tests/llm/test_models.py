@@ -6,9 +6,10 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from presskeep.llm import language, toxicity
+from presskeep.llm import language, language_model, toxicity
 from presskeep.llm.language_model import ORDER, score_texts
 from tests.llm.conftest import made_up_text
 
@@ -71,7 +72,9 @@ def test_languages_of_unseen_texts(spark, odd_documents, no_documents, odd_rows)
     assert {r.lang_pred for r in untaught.collect()} == {"und"}
 
 
-def test_scores_equal_a_plain_trie(spark, odd_documents, no_documents, odd_rows):
+@pytest.mark.parametrize("at_once", [1 << 18, 100])
+def test_scores_equal_a_plain_trie(spark, odd_documents, no_documents, odd_rows, monkeypatch, at_once):
+    monkeypatch.setattr(language_model, "STRINGS_AT_ONCE", at_once)
     following = defaultdict(Counter)
     taught = [r[1] or "" for r in odd_rows if (r[0] or 0) % 2 == 0]
     border = b"\xff"
