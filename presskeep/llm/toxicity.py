@@ -32,7 +32,7 @@ RATE = 0.03
 DECAY = 1e-3
 # A subword counts in full if its shares of documents in the classes differ by so many standard errors.
 APART = 6.0
-# Log-odds of every text if nothing could be learned: it is taken for clean.
+# Log-odds of a text that tells nothing, and of every text if nothing could be learned: it is taken for clean.
 UNTAUGHT = -1.0
 FOLDS = 5
 
@@ -102,8 +102,9 @@ def train(columns: np.ndarray, weights: np.ndarray, sizes: np.ndarray, labels: n
     ``columns`` and ``weights`` are the buckets of all documents and their
     shares, ``sizes`` the number of each document's.  Adam over the whole
     sample, with the classes weighing the same whatever their numbers, so
-    that a score of one half separates them.  A bucket weighs as much as its
-    ``trust``.
+    that a score of one half separates them.  The offset is given, not
+    learned: a text that tells nothing is taken for clean.  A bucket weighs
+    as much as its ``trust``.
     """
     values = np.zeros(BUCKETS)
     n, classes = len(sizes), np.bincount(labels, minlength=2)
@@ -121,10 +122,10 @@ def train(columns: np.ndarray, weights: np.ndarray, sizes: np.ndarray, labels: n
     edges = np.unique(np.r_[np.searchsorted(firsts, np.arange(0, len(weights), PART_ENTRIES)), len(used)])
     parts = list(zip(edges[:-1], edges[1:]))
     rng = np.random.default_rng(seed)
-    embed, soft, bias = rng.normal(0, 0.01, (len(used), DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)
+    embed, soft = rng.normal(0, 0.01, (len(used), DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2))
     target = np.eye(2)[labels]
     balance = (n / (2 * classes))[labels][:, None] / n
-    params = [embed, soft, bias]
+    params = [embed, soft]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     for step in range(1, EPOCHS + 1):
         hidden = np.zeros((n, DIMENSIONS))
@@ -132,7 +133,7 @@ def train(columns: np.ndarray, weights: np.ndarray, sizes: np.ndarray, labels: n
             entries = slice(firsts[low], firsts[high])
             for d in range(DIMENSIONS):
                 hidden[:, d] += np.bincount(documents[entries], weights[entries] * np.repeat(embed[low:high, d], met[low:high]), n)
-        logits = hidden @ soft + bias
+        logits = hidden @ soft + [0.0, UNTAUGHT]
         chance = np.exp(logits - logits.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         error = (chance - target) * balance
@@ -142,13 +143,13 @@ def train(columns: np.ndarray, weights: np.ndarray, sizes: np.ndarray, labels: n
             entries = slice(firsts[low], firsts[high])
             for d in range(DIMENSIONS):
                 slope[low:high, d] += np.add.reduceat(weights[entries] * back[documents[entries], d], firsts[low:high] - firsts[low])
-        grads = [slope, hidden.T @ error + DECAY * soft, error.sum(axis=0)]
+        grads = [slope, hidden.T @ error + DECAY * soft]
         for p, g, a, b in zip(params, grads, first, second):
             a += 0.1 * (g - a)
             b += 0.01 * (g * g - b)
             p -= RATE * (a / (1 - 0.9 ** step)) / (np.sqrt(b / (1 - 0.99 ** step)) + 1e-8)
     values[used] = (embed * scale[:, None] / 10) @ (soft[:, 1] - soft[:, 0])
-    return values, float(bias[1] - bias[0])
+    return values, UNTAUGHT
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[np.ndarray, float]:
