@@ -1,9 +1,17 @@
-"""Near-duplicate headlines by MinHash locality-sensitive hashing.
+"""Near-duplicate headlines: short ones by leaving out a word, long ones by MinHash.
 
 Headlines become sets of lower-cased words split on Unicode white space
 (full-width spaces included).  Identical sets are grouped first (their
-pairs have similarity 1), so LSH runs over distinct sets only.  Each
-distinct set gets ``BANDS x ROWS`` MinHash values -- per seed, the least
+pairs have similarity 1), so only distinct sets are compared.
+
+Two different sets with fewer than ``LONG_PAIR_WORDS`` words together have a
+Jaccard similarity of 0.8 or more only if one is the other and one word
+more.  So each such set is looked up without each of its words in turn,
+which finds every similar pair and no other, however few words all
+headlines are made of.
+
+Longer pairs are found by locality-sensitive hashing.  Each
+long set gets ``BANDS x ROWS`` MinHash values -- per seed, the least
 seeded xxhash64 of its words, computed as plain columns over one row per
 word and reduced by a hash aggregate -- and sets sharing a band's values
 become candidates, kept only when their exact Jaccard
@@ -19,13 +27,17 @@ candidate with probability above 1 - (1 - 0.9^5)^19 > 0.99999, and one of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BANDS = 20
 ROWS = 5
 MIN_WORDS = 3
 THRESHOLD = 0.8
+# Pairs of sets with fewer words in all differ by one word if they reach the threshold.
+LONG_PAIR_WORDS = 18
+# The shorter set of a similar pair that long has at least so many words.
+LONG_SET_WORDS = 8
 # Low bits of a MinHash value that hold the word's position in its set.
 POSITION_BITS = 16
 
@@ -76,6 +88,19 @@ def band_keys(sets: DataFrame) -> DataFrame:
             .filter(F.col("k.informative")).select("set_key", "k.band", "k.bucket"))
 
 
+def one_word_more(sets: DataFrame) -> DataFrame:
+    """(set_a, set_b, similarity): similar sets of a short pair, where set_b is set_a and one word more."""
+    def without(word: Column) -> Column:
+        return F.concat_ws("\u0001", F.filter("words", lambda other: other != word))
+
+    n_words = F.size("words")
+    similarity = (n_words - 1) / n_words
+    longer = (sets.filter((2 * n_words - 1 < LONG_PAIR_WORDS) & (similarity >= THRESHOLD))
+              .select(F.explode(F.transform("words", without)).alias("set_a"), F.col("set_key").alias("set_b"),
+                      similarity.alias("similarity")))
+    return longer.join(sets.select(F.col("set_key").alias("set_a")), "set_a")
+
+
 def candidate_pairs(sets: DataFrame) -> DataFrame:
     """(set_a, set_b), set_a < set_b: distinct word sets sharing a band bucket."""
     keyed = band_keys(sets)
@@ -89,13 +114,14 @@ def near_duplicate_headlines(stored_content: DataFrame) -> DataFrame:
     """Unordered pairs of stored articles whose headline word sets have Jaccard >= 0.8."""
     arts = headline_words(stored_content)
     sets = arts.select("set_key", "words").dropDuplicates(["set_key"])
-    candidates = candidate_pairs(sets)
-    words_a = sets.select(F.col("set_key").alias("set_a"), F.col("words").alias("wa"))
-    words_b = sets.select(F.col("set_key").alias("set_b"), F.col("words").alias("wb"))
-    similar_sets = (candidates.join(words_a, "set_a").join(words_b, "set_b")
+    long_sets = sets.filter(F.size("words") >= LONG_SET_WORDS)
+    words_a = long_sets.select(F.col("set_key").alias("set_a"), F.col("words").alias("wa"))
+    words_b = long_sets.select(F.col("set_key").alias("set_b"), F.col("words").alias("wb"))
+    similar_sets = (candidate_pairs(long_sets).join(words_a, "set_a").join(words_b, "set_b")
                     .withColumn("similarity", _jaccard(F.col("wa"), F.col("wb")))
-                    .filter(F.col("similarity") >= THRESHOLD)
-                    .select("set_a", "set_b", "similarity"))
+                    .filter((F.col("similarity") >= THRESHOLD) & (F.size("wa") + F.size("wb") >= LONG_PAIR_WORDS))
+                    .select("set_a", "set_b", "similarity")
+                    .unionByName(one_word_more(sets)))
     a = arts.select(F.col("article_no").alias("x"), F.col("set_key").alias("set_a"))
     b = arts.select(F.col("article_no").alias("y"), F.col("set_key").alias("set_b"))
     across = similar_sets.join(a, "set_a").join(b, "set_b").select("x", "y", "similarity")

@@ -7,6 +7,7 @@ category model against its held-out accuracy.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import Counter, defaultdict
@@ -163,6 +164,27 @@ def test_a_shared_common_word_alone_makes_no_candidates(spark):
     assert similarity.near_duplicate_headlines(content).count() == 0
 
 
+def test_headlines_of_few_words_in_all_are_not_compared_with_each_other(spark):
+    # Made-up headlines: every choice of five out of twelve words, and one of them with a word more.
+    words = "budget coast council delay election harbour market north rail school vote weather".split()
+    rows = [(f"{i:05d}", " ".join(chosen)) for i, chosen in enumerate(itertools.combinations(words, 5))]
+    content = spark.createDataFrame([*rows, ("99999", rows[0][1] + " tonight")], "article_no string, headline string")
+    compared = similarity.near_duplicate_headlines(content)
+    assert [tuple(r) for r in compared.collect()] == [("00000", "99999", 5 / 6)]
+    sets = similarity.headline_words(content).select("set_key", "words")
+    assert similarity.one_word_more(sets).count() == 1
+    assert similarity.candidate_pairs(sets.filter(F.size("words") >= similarity.LONG_SET_WORDS)).count() == 0
+
+
+def test_long_headlines_that_differ_by_two_words_pair_up(spark):
+    # Made-up headlines of ten words; two have one word changed, one has two words more.
+    base = [f"word{i}" for i in range(10)]
+    rows = [("001", base), ("002", [*base[:9], "other"]), ("003", [*base, "and", "more"]), ("004", base[:8])]
+    content = spark.createDataFrame([(no, " ".join(words)) for no, words in rows], "article_no string, headline string")
+    got = {(r.article_no_a, r.article_no_b): r.similarity for r in similarity.near_duplicate_headlines(content).collect()}
+    assert got == {("001", "002"): 9 / 11, ("001", "003"): 10 / 12, ("001", "004"): 0.8, ("002", "004"): 0.8}
+
+
 def test_full_width_spaces_separate_words(spark):
     # Made-up headlines.
     rows = [("001", "Storm\u3000hits the coast"), ("002", "storm hits the coast")]
