@@ -120,6 +120,8 @@ def test_snapshot_write_replaces_only_the_runs_written(spark, tmp_path):
     path = str(tmp_path / "snapshots")
     write_snapshots(spark.createDataFrame([("r1", "c", 0, 1, "a"), ("r1", "c", 1, 1, "b"), ("r2", "d", 0, 1, "x")],
                                           cols), path)
+    # The marker of a write committed as a whole, not partition by partition.
+    assert os.path.exists(f"{path}/_SUCCESS")
     write_snapshots(spark.createDataFrame([("r1", "c", 0, 1, "z")], cols), path)
     write_snapshots(spark.createDataFrame([], cols), path)
     counts = {(r.run_id, r.category): r.n_records for r in snapshot_partition_counts(read_snapshots(spark, path)).collect()}
