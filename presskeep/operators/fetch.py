@@ -12,7 +12,9 @@ file.
 The destination root is a path or a URI of any file system that pyarrow
 knows (file, hdfs, s3, gs) and that all executors reach.  A *mirror*, a
 table of answers (url, http_status, body), can stand in for the remote
-hosts; a URL without a row there is one that nobody serves.
+hosts; a URL without a row there is one that nobody serves.  Every task then
+asks a stand-in of its own, with a pause between two requests to a host, so
+the rows of one host are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -51,6 +53,10 @@ PAGE_FETCH_COLUMNS = [column.split()[0] for column in PAGE_FETCH_SCHEMA.split(",
 
 CHUNK_BYTES = 1 << 20
 
+# Characters of page text handed on at a time, the last page aside.
+PAGE_BATCH_CHARS = 4 << 20
+PAGE_BATCH_ROWS = 1000
+
 # What an attempt's error says of a URL that a mirror does not hold.
 UNKNOWN_URL = "no such URL"
 
@@ -67,15 +73,17 @@ def http_transport(timeout_seconds: float = 30.0, proxy: str | None = None) -> T
     return get
 
 
-def _requests(plan: DataFrame, mirror: DataFrame | None, n_tasks: int | None) -> DataFrame:
-    """Plan rows dealt to tasks by host, with the mirror's answer beside each row if there is a mirror."""
+def _requests(plan: DataFrame, mirror: DataFrame | None, n_tasks: int | None, target: str) -> DataFrame:
+    """Plan rows dealt to tasks by host or, if there is a mirror, by ``target`` with the mirror's answer beside each row."""
+    spark = plan.sparkSession
+    n = n_tasks or spark.sparkContext.defaultParallelism
     if mirror is not None:
         answers = mirror.select("url", F.col("http_status").alias("_status"), F.col("body").cast("binary").alias("_body"))
         plan = plan.join(answers, "url", "left").withColumn("_status", F.coalesce("_status", F.lit(0)))
-    n = n_tasks or plan.sparkSession.sparkContext.defaultParallelism
+        n = n_tasks or max(n, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Rows in hash order mix the hosts of a task, so that one's pause is another's turn.
     return (plan.withColumn("_host", F.coalesce(url_host(F.col("url")), F.lit("")))
-            .repartition(n, "_host").withColumn("_turn", F.xxhash64("url"))
+            .repartition(n, "_host" if mirror is None else target).withColumn("_turn", F.xxhash64("url"))
             .sortWithinPartitions("_turn"))
 
 
@@ -107,6 +115,19 @@ def _rows(batch: pd.DataFrame) -> Iterator[dict]:
         yield dict(zip(batch.columns, values))
 
 
+def _page_batches(pages: Iterator[dict], text: str) -> Iterator[pd.DataFrame]:
+    """Pages in batches bounded by the length of their ``text``: many short ones, or one long one, at a time."""
+    batch, n_chars = [], 0
+    for page in pages:
+        batch.append(page)
+        n_chars += len(page[text] or "")
+        if n_chars >= PAGE_BATCH_CHARS or len(batch) >= PAGE_BATCH_ROWS:
+            yield pd.DataFrame(batch)
+            batch, n_chars = [], 0
+    if batch:
+        yield pd.DataFrame(batch)
+
+
 def _save(files: fs.FileSystem, target: str, body: BinaryIO) -> tuple[int, str]:
     """Copy a body to its place in chunks; return its length and SHA-256 digest."""
     folder, _, name = target.rpartition("/")
@@ -165,7 +186,7 @@ def fetch_assets(plan: DataFrame, root: str, run_id: str, pause_seconds: float =
     downloads run once.
     """
     hosts = _Hosts(transport or http_transport(), pause_seconds)
-    rows = _requests(plan.select("kind", "category", "article_no", "url", "dst_path"), mirror, n_tasks)
+    rows = _requests(plan.select("kind", "category", "article_no", "url", "dst_path"), mirror, n_tasks, "dst_path")
     return rows.mapInPandas(lambda batches: fetch_partition(batches, root, run_id, hosts), LEDGER_SCHEMA)
 
 
@@ -189,14 +210,16 @@ def saved_pages(attempts: DataFrame, root: str) -> DataFrame:
     Tasks open the files named by the ledger rows, so no folder is listed.
     An empty file is a page without HTML.
     """
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def saved(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         files, base = fs.FileSystem.from_uri(root)
         for batch in batches:
-            # One page at a time: a batch of long ones need not fit in memory.
             for row in _rows(batch):
                 with files.open_input_stream(f"{base}/{row.pop('dst_path')}") as page:
                     html = page.read().decode("utf-8", errors="replace")
-                yield pd.DataFrame([row | {"http_status": 200, "html": html or None}])
+                yield row | {"http_status": 200, "html": html or None}
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _page_batches(saved(batches), "html")
 
     pages = attempts.filter((F.col("kind") == "html") & F.col("status").isin("done", "exists"))
     return pages.select("category", "article_no", F.col("attempt_id").alias("fetch_id"), "url",
@@ -205,8 +228,7 @@ def saved_pages(attempts: DataFrame, root: str) -> DataFrame:
               "http_status int, html string")
 
 
-def fetch_page_partition(batches: Iterator[pd.DataFrame], hosts: _Hosts) -> Iterator[pd.DataFrame]:
-    """GET the listing pages of one task, one output batch a page."""
+def _answers(batches: Iterator[pd.DataFrame], hosts: _Hosts) -> Iterator[dict]:
     for batch in batches:
         for row in _rows(batch):
             status, text, error = None, None, None
@@ -216,9 +238,14 @@ def fetch_page_partition(batches: Iterator[pd.DataFrame], hosts: _Hosts) -> Iter
                     text = body.read().decode("utf-8", errors="replace") or None
             except Exception as err:
                 error = f"{type(err).__name__}: {err}"
-            page = row | {"fetched_at": datetime.now(timezone.utc).replace(tzinfo=None), "http_status": status,
-                          "body": text, "error": error}
-            yield pd.DataFrame([page], columns=PAGE_FETCH_COLUMNS)
+            yield {c: row.get(c) for c in PAGE_FETCH_COLUMNS} | {
+                "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None), "http_status": status, "body": text, "error": error}
+
+
+def fetch_page_partition(batches: Iterator[pd.DataFrame], hosts: _Hosts) -> Iterator[pd.DataFrame]:
+    """GET the pages of one task."""
+    for pages in _page_batches(_answers(batches, hosts), "body"):
+        yield pages.astype({"http_status": "Int32"})
 
 
 def fetch_pages(requests: DataFrame, pause_seconds: float = 5.0, transport: Transport | None = None,
@@ -228,5 +255,5 @@ def fetch_pages(requests: DataFrame, pause_seconds: float = 5.0, transport: Tran
     The result is lazy: write it once so each page is fetched once.
     """
     hosts = _Hosts(transport or http_transport(), pause_seconds)
-    rows = _requests(requests.select("run_id", "category", "page", "url"), mirror, n_tasks)
+    rows = _requests(requests.select("run_id", "category", "page", "url"), mirror, n_tasks, "url")
     return rows.mapInPandas(lambda batches: fetch_page_partition(batches, hosts), PAGE_FETCH_SCHEMA)

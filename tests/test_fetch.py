@@ -10,7 +10,10 @@ import hashlib
 import io
 import os
 
-from presskeep.operators import assets
+import pandas as pd
+from pyspark.sql import functions as F
+
+from presskeep.operators import assets, fetch
 from presskeep.plans import archiving
 
 PLAN = "kind string, category string, article_no string, url string, dst_path string"
@@ -74,3 +77,22 @@ def test_requests_to_one_host_are_paced(spark, tmp_path):
     gaps = [(b - a).total_seconds() for a, b in zip(times, times[1:])]
     assert all(g >= 0.25 for g in gaps), gaps
 
+
+
+def test_mirrored_host_is_served_by_many_tasks(spark):
+    urls = [f"https://news.example.com/{i}.html" for i in range(200)]
+    mirror = spark.createDataFrame([(url, 200, b"<p>") for url in urls], "url string, http_status int, body binary")
+    requests = spark.createDataFrame([("run", "news", i, url) for i, url in enumerate(urls)],
+                                     "run_id string, category string, page int, url string")
+    pages = fetch.fetch_pages(requests, 0.001, mirror=mirror, n_tasks=4).withColumn("task", F.spark_partition_id()).collect()
+    assert {(p.url, p.http_status, p.body) for p in pages} == {(url, 200, "<p>") for url in urls}
+    assert len({p.task for p in pages}) == 4
+
+
+def test_fetched_pages_are_handed_on_together_until_they_are_long():
+    rows = pd.DataFrame({"run_id": "run", "category": "news", "page": range(6), "url": [f"https://news.example.com/{i}" for i in range(6)],
+                         "_host": "news.example.com"})
+    length = {"4": fetch.PAGE_BATCH_CHARS}
+    hosts = fetch._Hosts(lambda url: (200, io.BytesIO(b"x" * length.get(url[-1], 1))), 0.0)
+    batches = list(fetch.fetch_page_partition(iter([rows]), hosts))
+    assert [list(batch["page"]) for batch in batches] == [[0, 1, 2, 3, 4], [5]]
