@@ -228,9 +228,12 @@ def saved_pages(attempts: DataFrame, root: str) -> DataFrame:
               "http_status int, html string")
 
 
-def _answers(batches: Iterator[pd.DataFrame], hosts: _Hosts) -> Iterator[dict]:
+def _answers(batches: Iterator[pd.DataFrame], hosts: _Hosts, ends: Callable[[str], bool] | None) -> Iterator[dict]:
+    last_turn: dict[str, int] = {}
     for batch in batches:
         for row in _rows(batch):
+            if ends and row["_turn"] > last_turn.get(row["run_id"], row["_turn"]):
+                continue
             status, text, error = None, None, None
             try:
                 status, body = hosts.ask(row)
@@ -240,11 +243,14 @@ def _answers(batches: Iterator[pd.DataFrame], hosts: _Hosts) -> Iterator[dict]:
                 error = f"{type(err).__name__}: {err}"
             yield {c: row.get(c) for c in PAGE_FETCH_COLUMNS} | {
                 "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None), "http_status": status, "body": text, "error": error}
+            if ends and text and ends(text):
+                last_turn[row["run_id"]] = row["_turn"]
 
 
-def fetch_page_partition(batches: Iterator[pd.DataFrame], hosts: _Hosts) -> Iterator[pd.DataFrame]:
-    """GET the pages of one task."""
-    for pages in _page_batches(_answers(batches, hosts), "body"):
+def fetch_page_partition(batches: Iterator[pd.DataFrame], hosts: _Hosts,
+                         ends: Callable[[str], bool] | None = None) -> Iterator[pd.DataFrame]:
+    """GET the pages of one task; with ``ends``, none of a run's later turns after a page that ends it."""
+    for pages in _page_batches(_answers(batches, hosts, ends), "body"):
         yield pages.astype({"http_status": "Int32"})
 
 
@@ -257,3 +263,16 @@ def fetch_pages(requests: DataFrame, pause_seconds: float = 5.0, transport: Tran
     hosts = _Hosts(transport or http_transport(), pause_seconds)
     rows = _requests(requests.select("run_id", "category", "page", "url"), mirror, n_tasks, "url")
     return rows.mapInPandas(lambda batches: fetch_page_partition(batches, hosts), PAGE_FETCH_SCHEMA)
+
+
+def fetch_page_waves(requests: DataFrame, wave: int, ends: Callable[[str], bool], pause_seconds: float = 5.0,
+                     transport: Transport | None = None, mirror: DataFrame | None = None) -> DataFrame:
+    """Like :func:`fetch_pages`, but each run's pages in order, and none after the wave with a page that ``ends`` the run.
+
+    Wave k holds the pages (k-1)*wave+1 .. k*wave.
+    """
+    hosts = _Hosts(transport or http_transport(), pause_seconds)
+    rows = _requests(requests.select("run_id", "category", "page", "url"), mirror, None, "run_id")
+    turn = F.floor((F.col("page") - 1) / F.lit(wave))
+    return (rows.withColumn("_turn", turn).sortWithinPartitions("_turn", "page", "run_id")
+            .mapInPandas(lambda batches: fetch_page_partition(batches, hosts, ends), PAGE_FETCH_SCHEMA))

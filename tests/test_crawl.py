@@ -10,6 +10,8 @@ import io
 import json
 from datetime import datetime
 
+import pytest
+
 from presskeep.plans import crawl, discovery
 
 CATEGORIES = "category string, category_id bigint, listing_url string, article_url string, active boolean"
@@ -129,3 +131,21 @@ def test_waves_request_what_the_formula_says_and_keep_what_the_cutoff_keeps(spar
                   for r in discovery.discover_new_articles(pages, cats, meta, content).collect())
     assert kept == sorted((r.run_id, r.seq, r.article_no)
                           for r in discovery.discover_new_articles(full, cats, meta, content).collect())
+
+
+@pytest.mark.parametrize("sure", [True, False])
+def test_one_job_takes_a_run_through_many_waves(spark, tmp_path, monkeypatch, sure):
+    served = _scenario_site({1: (30, 21, True), 2: (25, None, True)})
+    cats = spark.createDataFrame([(f"c{cid}", cid, LISTING_URL, "https://news.example.com/%s/%s.html", True) for cid in (1, 2)],
+                                 CATEGORIES)
+    stored = spark.createDataFrame([("stored",)], "article_no string")
+    jobs, fetch_waves = [], crawl._fetch_waves
+    monkeypatch.setattr(crawl, "_fetch_waves", lambda *args: jobs.append(1) or fetch_waves(*args))
+    if not sure:
+        # The summary takes a new article of the first listing's page 9 for a stored one.
+        summarize, mistaken = crawl.StoredSummary.__init__, spark.createDataFrame([("10900",)], "article_no string")
+        monkeypatch.setattr(crawl.StoredSummary, "__init__", lambda self, known: summarize(self, known.union(mistaken)))
+    pages = crawl.crawl_listings(spark, cats, stored, stored, str(tmp_path / "listing"), wave=2, pause_seconds=0.0,
+                                 transport=lambda url: (served[url][0], io.BytesIO(served[url][1])), run_time="2024-05-01T00:00:00")
+    assert sorted((r.category, r.page) for r in pages.collect()) == [("c1", p) for p in range(1, 23)] + [("c2", p) for p in range(1, 26)]
+    assert len(jobs) == (2 if sure else 3)
