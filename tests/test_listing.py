@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from presskeep.operators import listing
 from presskeep.plans import discovery
@@ -147,3 +148,11 @@ def test_page_numbers_keep_all_digits(spark):
     assert urls.count() == 12344
     assert urls.filter("page = 12345").first().url == "https://api.example.com/?c=1&p=12345"
     assert urls.filter("page = 2").first().url == "https://api.example.com/?c=1&p=0002"
+
+
+def test_planned_pages_of_few_runs_are_spread_over_tasks(spark):
+    rows = [(i, f"c_{i}", "c", 1, datetime(2024, 1, 1), 200, '{"article_count": 1, "max_page": 500, "item": []}') for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_key bigint, run_id string, category string, page int, fetched_at timestamp, http_status int, body string")
+    cats = spark.createDataFrame([("c", 1, "https://list.example.com/%d/%s")], "category string, category_id bigint, listing_url string")
+    urls = listing.listing_page_urls(pages, cats).withColumn("task", F.spark_partition_id()).select("run_id", "page", "task").collect()
+    assert len(urls) == 20 * 499 and len({u.task for u in urls}) > 1
