@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from presskeep.functions.text import parse_long
 from presskeep.operators import snapshot
 from presskeep.operators.store import fetch_article
+from presskeep.plans import discovery
 from presskeep.sources.store import CONTENT_SCHEMA, METADATA_SCHEMA, ArchiveStore
 
 SNAP = "run_id string, category string, seq bigint, article_no string, movie string, update_time string"
@@ -180,3 +181,16 @@ def test_reset_removes_the_former_files(spark, tmp_path):
     assert not _files(tmp_path / "store" / "articles")
     st.upsert(_meta(spark, rows), _content(spark, rows))
     assert st.metadata().count() == st.content().count() == 1
+
+
+def test_listing_many_snapshots_takes_few_tasks(spark, tmp_path):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    runs = spark.range(tasks + 40).select(F.concat(F.lit("run_"), "id").alias("run_id"), F.lit("news").alias("category"), F.lit(0).cast("bigint").alias("seq"))
+    discovery.write_snapshots(runs, str(tmp_path / "snapshots"))
+    spark.sparkContext.setJobGroup("listing_snapshots", "")
+    snapshots = discovery.read_snapshots(spark, str(tmp_path / "snapshots"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing_snapshots") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and all(stage.numTasks <= tasks for stage in stages)
+    assert snapshots.count() == tasks + 40
