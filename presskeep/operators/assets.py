@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presskeep.functions.text import basename, fill_template, url_host, utc_day
+from presskeep.operators.common import stage
 from presskeep.operators.extract import latest_page_articles
 from presskeep.operators.snapshot import latest_run_records
 
@@ -86,7 +87,8 @@ def _plan_actions(plan: DataFrame, asset_files: DataFrame) -> DataFrame:
     their join key, so that they do not all meet in one task.
     """
     present = present_files(asset_files).select(F.col("dst_path").alias("_key"), F.lit(True).alias("_present"))
-    with_files = plan.withColumn("_key", F.coalesce("dst_path", "article_no")).join(present, "_key", "left")
+    # Staged, as the winners are picked from the same rows: article pages are parsed once.
+    with_files = stage(plan.withColumn("_key", F.coalesce("dst_path", "article_no")).join(present, "_key", "left"), "asset_plan")
     exists = basename(F.col("url")).eqNullSafe("") | F.col("_present").isNotNull()
     candidates = with_files.filter(F.col("url").isNotNull() & ~exists)
     winners = candidates.groupBy("_key").agg(F.min("article_no").alias("_winner"))

@@ -56,3 +56,12 @@ def test_destinations_shared_by_urls(spark):
         ("3", "003", "u3", "img/b", "2024-01-01", "ok"), ("4", "004", "u3", "img/b", "2024-01-01", "ok"),
         ("5", "005", None, "img/b", "2024-01-01", "failed")])
     assert [tuple(r) for r in assets.asset_path_collisions(ledger).collect()] == [("img/a", 2, ["u1", "u2"], 2)]
+
+
+def test_image_plan_parses_pages_once(spark, tmp_path):
+    head = '<head><script type="application/ld+json">{"@type": "NewsArticle", "image": {"url": "http://a.example/1.jpg"}}</script></head>'
+    pages = spark.createDataFrame([("news", "001", 1, "2024-01-01", 200, head)],
+                                  "category string, article_no string, fetch_id bigint, fetched_at string, http_status int, html string")
+    plan = assets.download_article_images(_snapshot(spark, {"001": None}), pages, _files(spark, {"img/news/2.jpg": 1}))
+    assert [(r.url, r.dst_path, r.action) for r in plan.collect()] == [("http://a.example/1.jpg", "img/news/1.jpg", "fetch")]
+    assert "html" not in plan._jdf.queryExecution().optimizedPlan().toString()
