@@ -146,3 +146,10 @@ def test_text_after_the_json_value_is_not_allowed(spark, tail):
 def test_iso_times_with_any_offset_form(spark, text, seconds):
     found = spark.createDataFrame([(text,)], "t string").select(F.unix_seconds(iso_instant(F.col("t")))).first()[0]
     assert found == (None if seconds is None else 1709251200 + seconds)
+
+
+def test_a_page_is_searched_and_its_scripts_are_parsed_once(spark):
+    """Naming a value twice inside an array function would work it out twice."""
+    pages = spark.createDataFrame([("<html></html>",)], "html string").select(parse_blocks(F.col("html")).alias("blocks"))
+    plan = pages._jdf.queryExecution().analyzed().toString()
+    assert (plan.count("regexp_extract_all("), plan.count("from_json(")) == (1, 1)
