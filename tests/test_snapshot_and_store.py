@@ -194,3 +194,22 @@ def test_listing_many_snapshots_takes_few_tasks(spark, tmp_path):
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing_snapshots") for s in tracker.getJobInfo(j).stageIds]
     assert stages and all(stage.numTasks <= tasks for stage in stages)
     assert snapshots.count() == tasks + 40
+
+
+def test_new_snapshots_are_laid_out_as_spark_does_and_written_without_its_writer(spark, tmp_path, monkeypatch):
+    # Made-up names with all sorts of characters.
+    names = ["政治_2024-01-01T00:00:00.5", "a b%c=d/e", "", None, "x'[y]^{z}~\\\"#*?|<>"]
+    rows = spark.createDataFrame([(run, category, seq, seq % 3, f"{seq}") for run in names for category in names for seq in range(5)],
+                                 "run_id string, category string, seq bigint, page int, article_no string")
+    rows.write.partitionBy("run_id", "category").parquet(str(tmp_path / "expected"))
+    monkeypatch.setattr(discovery, "SNAPSHOT_ROWS_PER_FILE", 2)
+    discovery.write_snapshots(rows, str(tmp_path / "snapshots"))
+    written = _files(tmp_path / "snapshots")
+    assert len(written) == 3 * 4 * 4
+    # Spark's own writer also leaves a checksum file beside each, and spends a process on every file and folder.
+    assert not [name for _, _, found in os.walk(tmp_path / "snapshots") for name in found if name.endswith(".crc")]
+    assert {os.path.relpath(os.path.dirname(f), tmp_path / "snapshots") for f in written} == \
+        {os.path.relpath(os.path.dirname(f), tmp_path / "expected") for f in _files(tmp_path / "expected")}
+    expected, got = spark.read.parquet(str(tmp_path / "expected")), discovery.read_snapshots(spark, str(tmp_path / "snapshots"))
+    assert got.schema == expected.schema
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
