@@ -48,7 +48,9 @@ REQUESTS_SCHEMA = "run_id string, category string, category_id bigint, listing_u
 
 # Bits of the summary of stored articles: for each article, and at most.
 BITS_PER_ARTICLE = 32
-MOST_BITS = 1 << 27
+MOST_BITS = 1 << 28
+# Bits set for each article: so many that a listing of a million new articles meets about one mistake.
+PLACES = 16
 # Bits in one bitmap of Spark's bitmap functions.
 BITMAP_BITS = 1 << 15
 
@@ -92,17 +94,19 @@ class StoredSummary:
         n = min(MOST_BITS, max(BITMAP_BITS, BITS_PER_ARTICLE * stored.count()))
         self.n_bits = -(-n // BITMAP_BITS) * BITMAP_BITS
         digest = F.md5(F.col("article_no").cast("binary"))
-        places = F.array(*[F.conv(F.substring(digest, at, 8), 16, 10).cast("bigint") % self.n_bits for at in (1, 9, 17, 25)])
+        first, step = [F.conv(F.substring(digest, at, 12), 16, 10).cast("bigint") for at in (1, 13)]
+        places = F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda i: (F.col("first") + i * F.col("step")) % self.n_bits)
         self.bits = np.zeros(self.n_bits // 8, np.uint8)
         part = F.floor(F.col("place") / BITMAP_BITS)
-        for row in (stored.select(F.explode(places).alias("place")).groupBy(part.alias("part"))
+        for row in (stored.select(first.alias("first"), step.alias("step")).select(F.explode(places).alias("place")).groupBy(part.alias("part"))
                     .agg(F.bitmap_construct_agg(F.col("place") % BITMAP_BITS).alias("bits")).toLocalIterator()):
             at = row.part * BITMAP_BITS // 8
             self.bits[at:at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
 
     def may_hold(self, article_no: str) -> bool:
         digest = hashlib.md5(article_no.encode("utf-8", errors="replace")).hexdigest()
-        places = [int(digest[at:at + 8], 16) % self.n_bits for at in (0, 8, 16, 24)]
+        first, step = int(digest[:12], 16), int(digest[12:24], 16)
+        places = ((first + i * step) % self.n_bits for i in range(PLACES))
         return all(self.bits[place >> 3] >> (place & 7) & 1 for place in places)
 
     def may_be_listed(self, body: str) -> bool:

@@ -149,3 +149,11 @@ def test_one_job_takes_a_run_through_many_waves(spark, tmp_path, monkeypatch, su
                                  transport=lambda url: (served[url][0], io.BytesIO(served[url][1])), run_time="2024-05-01T00:00:00")
     assert sorted((r.category, r.page) for r in pages.collect()) == [("c1", p) for p in range(1, 23)] + [("c2", p) for p in range(1, 26)]
     assert len(jobs) == (2 if sure else 3)
+
+
+def test_the_summary_of_stored_articles_is_hardly_ever_mistaken(spark):
+    stored = spark.range(20_000).selectExpr("format_string('%09d', id) AS article_no")
+    summary = crawl.StoredSummary(stored)
+    assert all(summary.may_hold(f"{i:09d}") for i in range(20_000))
+    # A mistake costs another job over the whole listing.
+    assert sum(summary.may_hold(f"{i:09d}") for i in range(20_000, 120_000)) <= 1
