@@ -156,3 +156,11 @@ def test_planned_pages_of_few_runs_are_spread_over_tasks(spark):
     cats = spark.createDataFrame([("c", 1, "https://list.example.com/%d/%s")], "category string, category_id bigint, listing_url string")
     urls = listing.listing_page_urls(pages, cats).withColumn("task", F.spark_partition_id()).select("run_id", "page", "task").collect()
     assert len(urls) == 20 * 499 and len({u.task for u in urls}) > 1
+
+
+def test_exploding_items_parses_no_page_for_a_filter(spark):
+    from presskeep.operators.listing import explode_items, parse_pages
+    pages = spark.createDataFrame([], "page_key bigint, run_id string, category string, page int, fetched_at timestamp, "
+                                      "http_status int, body string")
+    plan = explode_items(parse_pages(pages))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
